@@ -60,3 +60,56 @@ def project_ratio(c: Column | str) -> Column:
     value = F.when(~infinite, lenient_decimal(c).cast(_RATIO_INPUT))
     huge = F.when(infinite, _sign(text))
     return _scale(value, huge)
+
+
+def with_accuracy_ratios(df, cell: Column | str, merged: str | None = None, project: str | None = None, exact: bool = False):
+    """Add both accuracy readings of ``cell`` as columns ``merged`` and ``project``.
+
+    Same rules as :func:`merged_ratio` and :func:`project_ratio`, computed in
+    successive projections so every regex runs once per row.  With
+    ``exact`` the ratios are ``decimal(5,4)`` instead of doubles.
+    """
+    df = df.withColumns(
+        {"__acc_s": strip_unicode(key_text(cell)), "__acc_pt": number_text(_col(cell))}
+    )
+    df = df.withColumns(
+        {
+            "__acc_rest": strip_ascii(F.regexp_replace(F.col("__acc_s"), "[%,]", "")),
+            "__acc_blank": (F.col("__acc_s") == "") | F.lower(F.col("__acc_s")).isin("nan", "none"),
+            "__acc_pinf": F.col("__acc_pt").rlike(INFINITY_PATTERN),
+            "__acc_pnum": F.col("__acc_pt").rlike(NUMBER_PATTERN),
+        }
+    )
+    df = df.withColumns(
+        {
+            "__acc_mnum": F.col("__acc_rest").rlike(NUMBER_PATTERN),
+            "__acc_minf": F.col("__acc_rest").rlike(INFINITY_PATTERN),
+            "__acc_msign": _sign(F.col("__acc_rest")),
+            "__acc_psign": _sign(F.col("__acc_pt")),
+            "__acc_pval": F.when(
+                ~F.col("__acc_pinf"),
+                F.coalesce(
+                    F.when(F.col("__acc_pnum"), F.col("__acc_pt").try_cast("decimal(20,6)")),
+                    F.lit(0).cast("decimal(20,6)"),
+                ).cast(_RATIO_INPUT),
+            ),
+        }
+    )
+    df = df.withColumn("__acc_mval", F.when(F.col("__acc_mnum"), F.col("__acc_rest").try_cast(_RATIO_INPUT)))
+    df = df.withColumns(
+        {
+            "__acc_mhuge": F.when(
+                (F.col("__acc_mnum") & F.col("__acc_mval").isNull()) | F.col("__acc_minf"), F.col("__acc_msign")
+            ),
+            "__acc_phuge": F.when(F.col("__acc_pinf"), F.col("__acc_psign")),
+        }
+    )
+    out_type = "decimal(5,4)" if exact else "double"
+    outputs = {}
+    if merged:
+        ratio = F.when(F.col("__acc_blank"), F.lit(0.0)).otherwise(_scale(F.col("__acc_mval"), F.col("__acc_mhuge")))
+        outputs[merged] = ratio.cast(out_type)
+    if project:
+        outputs[project] = _scale(F.col("__acc_pval"), F.col("__acc_phuge")).cast(out_type)
+    df = df.withColumns(outputs)
+    return df.drop(*[c for c in df.columns if c.startswith("__acc_")])

@@ -42,3 +42,21 @@ def lenient_decimal(c: Column | str) -> Column:
 def lenient_number(c: Column | str) -> Column:
     """The cell as a double, 0 when it is not a plain number."""
     return lenient_decimal(c).cast("double")
+
+
+def decimal_from_text(text: Column) -> Column:
+    """``decimal(20,6)`` of already comma-free, trimmed text; 0 when not a number."""
+    parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(MEASURE_TYPE))
+    return F.coalesce(parsed, F.lit(0).cast(MEASURE_TYPE))
+
+
+def with_lenient_decimals(df, mapping: dict[str, Column | str]):
+    """Add each ``mapping`` key as the lenient decimal of its source cell.
+
+    The cleaned text is computed in its own projection so the regex work
+    runs once per cell even though the text is tested and then cast.
+    """
+    temps = {f"__nt_{out}": number_text(src) for out, src in mapping.items()}
+    df = df.withColumns(temps)
+    df = df.withColumns({out: decimal_from_text(F.col(f"__nt_{out}")) for out in mapping})
+    return df.drop(*temps)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.accuracy import merged_ratio, project_ratio
+from hourloom.functions.accuracy import with_accuracy_ratios
 from hourloom.functions.dates import lenient_date
-from hourloom.functions.numbers import lenient_decimal
+from hourloom.functions.numbers import with_lenient_decimals
 from hourloom.functions.text import key_text, strip_unicode
 from hourloom.schemas import MEASURE_COLUMNS, MINUTE_COLUMNS, PROJECT_COLUMNS
 
@@ -33,21 +33,23 @@ def conform_project_rows(df: DataFrame) -> DataFrame:
 def lenient_numbers(df: DataFrame) -> DataFrame:
     """Batch, worker and the five hour measures read as lenient numbers."""
     df = conform_columns(df, PROJECT_COLUMNS, F.lit(""))
+    df = with_lenient_decimals(df, {f"_{c}": c for c in MEASURE_COLUMNS})
     return df.select(
         key_text("project_batch").alias("project_batch"),
         key_text("worker_id").alias("worker_id"),
-        *[lenient_decimal(c).cast("double").alias(c) for c in MEASURE_COLUMNS],
+        *[F.col(f"_{c}").cast("double").alias(c) for c in MEASURE_COLUMNS],
     )
 
 
 def accuracy_ratio(df: DataFrame) -> DataFrame:
     """Each accuracy cell as a ratio, both as the merged and the project report read it."""
     df = conform_columns(df, PROJECT_COLUMNS, F.lit(""))
+    df = with_accuracy_ratios(df.withColumn("accuracy", key_text("accuracy")), "accuracy", "_merged", "_project")
     return df.select(
         key_text("project_batch").alias("project_batch"),
-        key_text("accuracy").alias("accuracy_cell"),
-        merged_ratio("accuracy").alias("merged_ratio"),
-        project_ratio("accuracy").alias("project_ratio"),
+        F.col("accuracy").alias("accuracy_cell"),
+        F.col("_merged").alias("merged_ratio"),
+        F.col("_project").alias("project_ratio"),
     )
 
 
@@ -111,13 +113,8 @@ def typed_assignments(df: DataFrame) -> DataFrame:
     accuracy readings as ``decimal(5,4)``, and ``_start``/``_completion``.
     """
     df = conform_project_rows(df)
-    df = df.withColumns(
-        {
-            **{f"_{m}": lenient_decimal(m) for m in MEASURE_COLUMNS},
-            "_merged_ratio": merged_ratio("accuracy").cast(RATIO_TYPE),
-            "_project_ratio": project_ratio("accuracy").cast(RATIO_TYPE),
-        }
-    )
+    df = with_lenient_decimals(df, {f"_{m}": m for m in MEASURE_COLUMNS})
+    df = with_accuracy_ratios(df, "accuracy", "_merged_ratio", "_project_ratio", exact=True)
     return with_span(df)
 
 
@@ -128,13 +125,8 @@ def minute_decimals(df: DataFrame) -> DataFrame:
     """
     df = conform_columns(df, MINUTE_COLUMNS, F.lit("0"))
     df = conform_columns(df, ["worker_id", "project_batch"], F.lit(""))
-    return df.withColumns(
-        {
-            "worker_id": key_text("worker_id"),
-            "project_batch": key_text("project_batch"),
-            **{c: lenient_decimal(c) for c in MINUTE_COLUMNS},
-        }
-    )
+    df = df.withColumns({"worker_id": key_text("worker_id"), "project_batch": key_text("project_batch")})
+    return with_lenient_decimals(df, {c: c for c in MINUTE_COLUMNS})
 
 
 def time_log_clean(df: DataFrame) -> DataFrame:

@@ -36,6 +36,22 @@ def _stored_order() -> Column:
     ).alias(ROW_ORDER)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the session's default parallelism.
+
+    A large input splits into many file blocks and is returned unchanged.
+    An input stored as one unsplittable block (a single Parquet row group,
+    say) would otherwise be parsed by one task, so it is redistributed
+    round-robin; that shuffle only happens for inputs smaller than one
+    block per core.  Rows are hash-partitioned on their row index within
+    the file, which is deterministic under task retries and needs no sort.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.col("_metadata.row_index"))
+
+
 def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
     reader = spark.read.schema(schema)
     if fmt == "csv":
@@ -90,11 +106,11 @@ class Tables:
 
     @cached_property
     def project_rows(self) -> DataFrame:
-        return read_project_rows(self.spark, self.path("project_rows"))
+        return spread(read_project_rows(self.spark, self.path("project_rows")))
 
     @cached_property
     def time_log(self) -> DataFrame:
-        return read_time_log(self.spark, self.path("time_log"), with_order=True)
+        return spread(read_time_log(self.spark, self.path("time_log"), with_order=True))
 
     @cached_property
     def tasks(self) -> DataFrame:
