@@ -11,7 +11,7 @@ def top_k_per_group(
     group_cols: list[str],
     order: list[Column],
     k: int,
-    salt_col: str,
+    salt_col: str | Column,
     salt_buckets: int = 32,
     rank_col: str = "rank",
 ) -> DataFrame:
@@ -23,7 +23,8 @@ def top_k_per_group(
     ranked again.  The result equals a single window over the whole group
     because every global top-k row is in the top k of its own bucket.
     """
-    bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets))
+    salt = F.col(salt_col) if isinstance(salt_col, str) else salt_col
+    bucket = F.pmod(F.xxhash64(salt), F.lit(salt_buckets))
     salted = df.withColumn("_bucket", bucket)
     first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     candidates = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k)
