@@ -87,6 +87,10 @@ def decoded_tasks(
     return decoded.drop("_options")
 
 
+# The order that makes one entry of a task its latest state.
+LATEST_ORDER = ["date_updated", "fetched_at", "page_no"]
+
+
 def dropdown_decode(
     tasks: DataFrame,
     field_defs: DataFrame,
@@ -110,11 +114,20 @@ def industry_dimension(
 
     With ``one_per_task`` the repeated page entries of a task collapse into
     one row, while distinct tasks sharing a name still give one row each.
+    The kept entry is the task's latest state (greatest ``date_updated``,
+    then ``fetched_at``, then ``page_no``); should entries still tie yet
+    disagree, the greater name and label win, so the pick never depends on
+    how the scan was split.  The collapse is one partial-aggregated
+    ``max_by`` keyed by ``task_id``.
     """
-    if one_per_task:
-        tasks = tasks.dropDuplicates(["task_id"])
     df = decoded_tasks(tasks, field_defs, list_id, field_id)
-    return df.select(key_text("name").alias("project_batch"), "industry_type")
+    df = df.select(key_text("name").alias("project_batch"), "industry_type", "task_id", *LATEST_ORDER)
+    if one_per_task:
+        pick = F.struct(*LATEST_ORDER, "project_batch", "industry_type")
+        df = df.groupBy("task_id").agg(
+            F.max_by(F.struct("project_batch", "industry_type"), pick).alias("_v")
+        ).select("_v.*")
+    return df.select("project_batch", "industry_type")
 
 
 def batch_labels(dimension: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ _JOINED_ROWS = (
     f"(SELECT r.*, coalesce(d.industry_type, 'Not Set') AS industry "
     f"FROM ({q.typed_rows()}) r LEFT JOIN ({q.dimension()}) d ON r.project_batch = d.project_batch)"
 )
-_DISTINCT_TASK_DIMENSION = q.dimension(
-    "(SELECT * FROM tasks QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY page_no, fetched_at) = 1)"
+_DISTINCT_TASK_DIMENSION = (
+    f"SELECT coalesce(name, '') AS project_batch, industry_type FROM ({q.decoded_tasks()}) "
+    "QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY date_updated DESC, fetched_at DESC, "
+    "page_no DESC, coalesce(name, '') DESC, industry_type DESC) = 1"
 )
 _PROJECT_KEYS = "project_batch, month, client_source, start_date, completion_date, tool_type, industry, project, dl"
 _PROJECT_SUMS = (

@@ -207,6 +207,6 @@ def minutes(source: str = "time_log") -> str:
 def latest_log() -> str:
     """CTE body: each response at its latest submitted version."""
     return (
-        "SELECT * FROM time_log QUALIFY row_number() OVER "
-        "(PARTITION BY response_id ORDER BY submitted_at DESC) = 1"
+        "SELECT * EXCLUDE (_pos) FROM (SELECT *, row_number() OVER () AS _pos FROM time_log) "
+        "QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY submitted_at DESC, _pos DESC) = 1"
     )
