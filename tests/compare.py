@@ -63,7 +63,7 @@ def _sort_key(row):
         elif isinstance(v, bool):
             out.append((2, int(v)))
         elif isinstance(v, int):
-            out.append((1, float(v)))
+            out.append((1, v))
         else:
             out.append((3, str(v)))
     return out
