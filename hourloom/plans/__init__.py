@@ -6,7 +6,7 @@
 from the session's ``spark.checkpoint.dir`` (see ``hourloom.plans.workspace``)
 unless one is passed in.
 
-Many jobs have a reference SQL constant next to them (``*_SQL``), a DuckDB
+Many jobs have a SQL restatement next to them (``*_SQL``), a DuckDB
 restatement of the same result over views named after the tables; the
 tests run both and compare.
 """

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the parsing rules independently.
 
-The reference SQL of each job is assembled from these fragments and run by
+The SQL restatement of each job is assembled from these fragments and run by
 the tests in DuckDB over the same Parquet tables, views named after the
 tables.  They restate the rules of ``hourloom.functions`` in another engine
 and dialect, so a mistake in either is caught by the comparison.

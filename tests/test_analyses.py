@@ -1,4 +1,4 @@
-"""Jobs without a reference SQL, checked against brute force on small built tables.
+"""Jobs without a SQL restatement, checked against brute force on small built tables.
 
 The rows are made up for the tests; they include blanks, nulls, repeated
 rows, one delivery lead holding most rows and key texts that differ only
