@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.text import key_text
 from hourloom.operators.graph import propagate_min_labels
+from hourloom.plans.workspace import use_shared_checkpoints
 from hourloom.sources.tables import Tables
 
 
@@ -16,6 +17,7 @@ def worker_batch_components(spark: SparkSession, data_dir: str) -> DataFrame:
     ``component_id`` is the smallest worker id of the component; the
     component's worker and batch node counts ride along.
     """
+    use_shared_checkpoints(spark)
     rows = Tables(spark, data_dir).project_rows.select(
         key_text("worker_id").alias("worker_id"), key_text("project_batch").alias("project_batch")
     )

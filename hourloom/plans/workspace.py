@@ -31,3 +31,15 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under ``base`` or the shared folder."""
     root = (base or shared_dir(spark)).rstrip("/")
     return f"{root}/hourloom/{job}/{uuid.uuid4().hex}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's shared folder.
+
+    The folder comes from ``spark.checkpoint.dir``; when only the session
+    setting names it, the Spark context is pointed at it too.
+    """
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
