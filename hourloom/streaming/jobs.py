@@ -46,6 +46,11 @@ def read_log_table(spark: SparkSession, table: str, before_batch: int | None = N
     return current.select(*TIME_LOG_SCHEMA.fieldNames())
 
 
+def compact_log_table(spark: SparkSession, table: str) -> int:
+    """Snapshot an ingested log table so reads skip the batches before it."""
+    return keyed.compact(spark, table, LOG_KEY, VERSION_ORDER)
+
+
 def ingest_time_log(
     spark: SparkSession,
     source: str,
@@ -122,6 +127,11 @@ def batch_log_totals(
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
+def compact_batch_totals(spark: SparkSession, totals_table: str) -> int:
+    """Snapshot the per-batch totals table so reads skip the batches before it."""
+    return keyed.compact(spark, totals_table, ["project_batch"])
+
+
 def read_batch_totals(spark: SparkSession, totals_table: str) -> DataFrame:
     """Current per-batch totals written by ``batch_log_totals``."""
     return keyed.read_table(spark, totals_table, ["project_batch"]).select(

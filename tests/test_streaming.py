@@ -150,3 +150,40 @@ def test_daily_minutes_equal_batch_windows(spark, small_dir, work):
     assert set(a) <= set(b)
     assert all(a[k][1] <= b[k][1] for k in a)
     assert len(a) >= 0.5 * len(b)
+
+
+def test_compaction_keeps_the_current_rows(spark, small_dir, work):
+    log = read_time_log(spark, f"{small_dir}/time_log.parquet")
+    held = os.path.join(work, "held")
+    paths = _land(spark, log, held, 4)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for step in range(2):
+        for p in paths[2 * step : 2 * step + 2]:
+            os.rename(p, os.path.join(landing, os.path.basename(p)))
+        jobs.batch_log_totals(
+            spark, landing, f"{work}/log", f"{work}/totals", f"{work}/ck", max_files_per_trigger=1
+        ).awaitTermination()
+        if step == 0:
+            assert jobs.compact_log_table(spark, f"{work}/log") == 1
+            assert jobs.compact_batch_totals(spark, f"{work}/totals") == 1
+    assert keyed.committed_snapshots(spark, f"{work}/log") == [1]
+    assert_same_rows(jobs.read_log_table(spark, f"{work}/log"), duck(small_dir, inputs.TIME_LOG_LATEST_SQL))
+    assert_same_rows(jobs.read_batch_totals(spark, f"{work}/totals"), duck(small_dir, TOTALS_SQL))
+    jobs.compact_log_table(spark, f"{work}/log")
+    assert keyed.committed_snapshots(spark, f"{work}/log") == [1, 3]
+    assert_same_rows(jobs.read_log_table(spark, f"{work}/log"), duck(small_dir, inputs.TIME_LOG_LATEST_SQL))
+
+
+def test_snapshot_respects_retractions(spark, work):
+    table = f"{work}/t"
+    keyed.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), table, 0)
+    keyed.write_batch(
+        spark.createDataFrame([(2, None, True)], "k INT, v STRING, _deleted BOOLEAN"), table, 1
+    )
+    keyed.compact(spark, table, ["k"])
+    keyed.write_batch(spark.createDataFrame([(3, "c")], "k INT, v STRING"), table, 2)
+    got = sorted(tuple(r) for r in keyed.read_table(spark, table, ["k"]).collect())
+    assert got == [(1, "a"), (3, "c")]
+    before = sorted(tuple(r) for r in keyed.read_table(spark, table, ["k"], before_batch=1).collect())
+    assert before == [(1, "a"), (2, "b")]
