@@ -43,7 +43,7 @@ def merged_ratio(c: Column | str) -> Column:
     """Accuracy from the raw cell, as the merged report reads it."""
     stripped = strip_unicode(key_text(c))
     lowered = F.lower(stripped)
-    rest = strip_ascii(F.regexp_replace(stripped, "[%,]", ""))
+    rest = strip_ascii(F.translate(stripped, "%,", ""))
     numeric = rest.rlike(NUMBER_PATTERN)
     infinite = rest.rlike(INFINITY_PATTERN)
     value = F.when(numeric, rest.try_cast(_RATIO_INPUT))
@@ -74,7 +74,7 @@ def with_accuracy_ratios(df, cell: Column | str, merged: str | None = None, proj
     )
     df = df.withColumns(
         {
-            "__acc_rest": strip_ascii(F.regexp_replace(F.col("__acc_s"), "[%,]", "")),
+            "__acc_rest": strip_ascii(F.translate(F.col("__acc_s"), "%,", "")),
             "__acc_blank": (F.col("__acc_s") == "") | F.lower(F.col("__acc_s")).isin("nan", "none"),
             "__acc_pinf": F.col("__acc_pt").rlike(INFINITY_PATTERN),
             "__acc_pnum": F.col("__acc_pt").rlike(NUMBER_PATTERN),

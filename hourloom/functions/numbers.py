@@ -24,7 +24,7 @@ MEASURE_TYPE = "decimal(20,6)"
 
 def number_text(c: Column | str) -> Column:
     """The cell with commas removed and ASCII white space trimmed."""
-    return strip_ascii(F.regexp_replace(F.coalesce(_col(c), F.lit("")), ",", ""))
+    return strip_ascii(F.replace(F.coalesce(_col(c), F.lit("")), F.lit(","), F.lit("")))
 
 
 def is_number(c: Column | str) -> Column:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with the Unicode White_Space property, as a Java regex class.
-UNICODE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Characters with the Unicode White_Space property.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-
 # ASCII white space: space, tab, newline, carriage return, form feed, vertical tab.
-ASCII_SPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
+ASCII_SPACE_CHARS = " \t\n\r\f\x0b"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,16 +26,15 @@ def key_text(c: Column | str) -> Column:
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs included).
 
-    Spark's ``trim`` only removes the space character, so a regex is used.
+    Spark's one-argument ``trim`` only removes the space character, so the
+    whole set is passed to ``btrim``, a character-set trim without regex.
     """
-    cls = UNICODE_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+$", "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def strip_ascii(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space."""
-    cls = ASCII_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{cls}+|{cls}+$", "")
+    return F.btrim(_col(c), F.lit(ASCII_SPACE_CHARS))
 
 
 def fold_key(c: Column | str) -> Column:

@@ -81,3 +81,11 @@ def test_month_split_from_month_end(spark):
 def test_invalid_span_gives_no_months(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 2), dt.date(2024, 3, 1)), (None, dt.date(2024, 3, 1))], "s DATE, e DATE")
     assert explode_months(df, "s", "e").count() == 0
+
+
+def test_strip_functions_trim_whole_sets(spark):
+    from hourloom.functions.text import strip_ascii, strip_unicode
+
+    cells = ["　 a b  ", "\t x \x0b", "​ y", " ", None]
+    assert _one_column(spark, cells, strip_unicode) == ["a b", "x", "​ y", "", None]
+    assert _one_column(spark, cells, strip_ascii) == ["　 a b  ", "x", "​ y", "", None]
