@@ -23,7 +23,8 @@ def lenient_date(c: Column | str) -> Column:
     cell = _col(c)
     iso = F.try_to_date(F.regexp_extract(cell, ISO_DATE_PATTERN, 1), "yyyy-MM-dd")
     us = F.try_to_date(F.regexp_extract(cell, US_DATE_PATTERN, 1), "M/d/yyyy")
-    return F.when(cell.rlike(ISO_DATE_PATTERN), iso).when(cell.rlike(US_DATE_PATTERN), us)
+    # A cell matches at most one layout; a miss extracts '', which parses to null.
+    return F.coalesce(iso, us)
 
 
 def month_label(c: Column | str) -> Column:
