@@ -1,5 +1,6 @@
 """Readers for the landing tables and writers for the report outputs."""
 
+from hourloom.sources.exports import read_output, write_output
 from hourloom.sources.tables import (
     Tables,
     read_field_defs,
@@ -8,4 +9,12 @@ from hourloom.sources.tables import (
     read_time_log,
 )
 
-__all__ = ["Tables", "read_field_defs", "read_project_rows", "read_tasks", "read_time_log"]
+__all__ = [
+    "Tables",
+    "read_field_defs",
+    "read_output",
+    "read_project_rows",
+    "read_tasks",
+    "read_time_log",
+    "write_output",
+]
