@@ -1,12 +1,11 @@
-"""Connected components of the bipartite worker-batch graph.
-
-Min-label propagation with DataFrames: every worker starts with its own
-id as label; each round a batch takes the smallest label among its
-workers and a worker the smallest label among its batches (and itself).
-Labels only decrease, so the loop stops when a round changes nothing; the
-result labels every node with the smallest worker id of its component.
-Each round is two partial-aggregated joins over the distinct edges, and
-the labels are checkpointed so the lineage stays one round deep.
+"""Connected components of an edge list, in a logarithmic number of rounds.
+
+Alternating stars: each round every node first hooks its larger
+neighbours to the smallest node it sees, then its smaller ones.  Edges
+only ever move towards smaller nodes, their number does not grow, and a
+path shortens by a constant factor a round, so long chains need few
+rounds.  Each half round is one partial aggregation and one join over the
+edges, written to shared storage so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -14,32 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.plans.workspace import stored
+
 
-def propagate_min_labels(edges: DataFrame, workers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Component labels of workers and batches.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct ``node``, ``component`` rows for every node on an edge.
 
-    ``edges`` has distinct ``worker_id``, ``project_batch`` pairs; ``workers``
-    lists every worker node (isolated ones included).  Returns
-    (worker labels, batch labels) with a ``component_id`` column.
+    ``component`` is the smallest node reachable.  Edges may repeat, run
+    either way or join a node to itself; edges with a null end are ignored.
     """
-    labels = workers.select("worker_id", F.col("worker_id").alias("component_id")).checkpoint()
+    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull()
+    )
+    links = stored(links.distinct(), "components")
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = links.filter("u > v")
+    before = None
     while True:
-        batch_labels = (
-            edges.join(labels, "worker_id").groupBy("project_batch").agg(F.min("component_id").alias("component_id"))
-        )
-        proposed = (
-            edges.join(batch_labels, "project_batch").groupBy("worker_id").agg(F.min("component_id").alias("_new"))
-        )
-        updated = labels.join(proposed, "worker_id", "left").select(
-            "worker_id",
-            F.least(F.col("component_id"), F.coalesce(F.col("_new"), F.col("component_id"))).alias("component_id"),
-            (F.col("_new") < F.col("component_id")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        links = stored(_hook_smaller(_hook_larger(links)), "components")
+        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-    batch_labels = (
-        edges.join(labels, "worker_id").groupBy("project_batch").agg(F.min("component_id").alias("component_id"))
-    )
-    return labels, batch_labels
+        before = after
+    roots = links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_root"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("_root", "node").alias("component"))
+
+
+def _hook_larger(links: DataFrame) -> DataFrame:
+    """Every node points its larger neighbours at the smallest node it sees."""
+    both = links.union(links.select("v", "u"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _hook_smaller(links: DataFrame) -> DataFrame:
+    """Every node points its smaller neighbours, and itself, at the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", "m")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,3 +43,14 @@ def use_shared_checkpoints(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Cuts the lineage and survives lost executors: later steps read the
+    files instead of computing ``df`` again.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
