@@ -73,10 +73,12 @@ class LanguageModel:
                 letters[script][column] += n
         total = sum(letters.values(), np.full(len(languages), 1e-9))
         scripts = {name: seen / total >= 0.01 for name, seen in letters.items()}
-        return cls(languages, rows, np.log(table / table.sum(axis=0)), scripts)
+        return cls(languages, rows, np.log(table / np.maximum(table.sum(axis=0), 1e-9)), scripts)
 
     def word(self, letters: str) -> np.ndarray:
         """The word's score for each language, the best at 0."""
+        if not self.languages:
+            return np.zeros(0)
         padded = f" {letters} "
         unseen = len(self.rows)
         scores = self.scores[[self.rows.get(padded[i : i + 3], unseen) for i in range(len(letters))]].sum(axis=0)
@@ -151,12 +153,13 @@ def learn_languages(
 
     Fits on about ``texts`` documents of each language, drawn by a hash of
     ``key``, and keeps at most the ``trigrams`` most frequent rows.  Rows
-    without a text or language are left out.
+    without a text or language are left out; with none left the model knows
+    no language.
     """
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     if not sizes:
-        raise ValueError("no document has both a text and a language to learn from")
+        return LanguageModel.from_counts([])
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, texts / n))])[F.col(lang)]
     drawn = labelled.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
     words = drawn.select(lang, F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).filter("word <> ''")
@@ -169,23 +172,25 @@ def learn_languages(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0
+    docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text", penalty: float = 12.0
 ) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every document.
+    """The columns ``keep`` with ``lang_pred``, ``score`` and ``spans`` of every document.
 
     ``score`` is the share of the letters labelled with the predicted
     language.  ``spans`` lists the runs of words (split at white space,
     first and last counted from 0, the last exclusive).  A null text or one
-    without a letter is undetermined, with score 0 and no spans.
+    without a letter is undetermined, with score 0 and no spans; so is every
+    text under a model that knows no language.
     """
     spans = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("lang", pa.string())]))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _ScoredWords(model)
         # Back pointers take a few bytes for each word and language.
-        most = max(1, 40_000_000 // len(model.languages))
+        most = 40_000_000 // max(1, len(model.languages))
         for batch in batches:
-            texts, at = batch.column(1), 0
+            texts, at = batch.column(read.index(text_col)), 0
+            kept = batch.select(list(keep))
             while at < len(texts):
                 parts, held, begin = [], 0, at
                 while at < len(texts) and (held < most or not parts):
@@ -193,17 +198,20 @@ def identify_languages(
                     parts.append(np.fromiter(map(cache.__getitem__, words), np.int64, len(words)))
                     held += len(words)
                     at += 1
-                yield summary(batch.column(0).slice(begin, at - begin), parts, cache)
+                yield summary(kept.slice(begin, at - begin), parts, cache)
                 cache.trim()
 
-    def summary(ids: pa.Array, parts: list[np.ndarray], cache: _ScoredWords) -> pa.RecordBatch:
+    def summary(kept: pa.RecordBatch, parts: list[np.ndarray], cache: _ScoredWords) -> pa.RecordBatch:
         lengths, words = np.array([len(p) for p in parts], np.int64), np.concatenate(parts)
-        labels = label_words(cache.scores, words, lengths, penalty)
+        if model.languages:
+            labels = label_words(cache.scores, words, lengths, penalty)
+        else:
+            labels, cache.letters = np.zeros(len(words), np.int16), np.zeros_like(cache.letters)
         predicted, scores, found, a = [], [], [], 0
         for n in lengths.tolist():
             own, letters = labels[a : a + n], cache.letters[words[a : a + n]]
             a += n
-            held = np.bincount(own, weights=letters, minlength=len(model.languages))
+            held = np.bincount(own, weights=letters, minlength=max(1, len(model.languages)))
             total = held.sum()
             predicted.append(model.languages[int(held.argmax())] if total else UNDETERMINED)
             scores.append(float(held.max() / total) if total else 0.0)
@@ -211,13 +219,13 @@ def identify_languages(
             found.append(
                 [{"first_word": i, "end_word": j, "lang": model.languages[own[i]]} for i, j in zip(cuts, cuts[1:])]
             )
-        columns = [ids, pa.array(predicted), pa.array(scores, pa.float64()), pa.array(found, spans)]
-        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "spans"])
+        columns = [*kept.columns, pa.array(predicted, pa.string()), pa.array(scores, pa.float64()), pa.array(found, spans)]
+        return pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "spans"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        identify,
-        f"doc_id {kind}, lang_pred string, score double, spans array<struct<first_word:long,end_word:long,lang:string>>",
+    read = list(dict.fromkeys([*keep, text_col]))
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*read).mapInArrow(
+        identify, kinds + "lang_pred string, score double, spans array<struct<first_word:long,end_word:long,lang:string>>"
     )
 
 
