@@ -106,7 +106,7 @@ def _start_runs(runs: int):
             signs = _signatures(batch.column(1))
             for run in range(runs):
                 root = _mix(np.full(len(signs), run + 1, np.uint64))
-                yield _descend(batch.column(0), signs, root, root % COORDINATES)
+                yield _descend(batch.column(0), signs, root, root % COORDINATES).select(["text_id", "path"])
 
     return start
 
@@ -115,7 +115,8 @@ def _descend(ids: pa.Array, signs: np.ndarray, path: np.ndarray, coordinate: np.
     """Each document one level down its path, by its value in the chosen coordinate."""
     value = signs[np.arange(len(signs)), coordinate.astype(np.int64)].astype(np.uint64)
     down = _mix(path ^ _mix(value * np.uint64(COORDINATES) + coordinate.astype(np.uint64)))
-    return pa.RecordBatch.from_arrays([ids, pa.array(down.view(np.int64))], names=["text_id", "path"])
+    column = pa.array([x.tobytes() for x in signs], pa.binary())
+    return pa.RecordBatch.from_arrays([ids, pa.array(down.view(np.int64)), column], names=["text_id", "path", "signature"])
 
 
 def _split_further(threshold: float):
@@ -193,13 +194,15 @@ def candidate_links(
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**3))
     spread = 3 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
     signs = texts.filter("signature IS NOT NULL AND text_id IS NOT NULL").select("text_id", "signature")
+    # The first level moves ids alone; signatures join once a document shares a bucket, and stay with it.
     placed = signs.mapInArrow(_start_runs(runs), "text_id long, path long")
     found = []
     for level in range(levels):
         placed = stored(placed, "chosen_paths")
-        sizes = placed.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("text_id").alias("first_id"))
-        shared = stored(placed.join(sizes.filter("size > 1"), "path").distinct(), "chosen_paths")
-        small = shared.filter(F.col("size") <= bucket).join(signs, "text_id").select("text_id", "path", "signature")
+        sizes = placed.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+        shared = placed.join(sizes.filter("size > 1"), "path")
+        shared = stored(shared if level else shared.join(signs, "text_id"), "chosen_paths")
+        small = shared.filter(F.col("size") <= bucket).select("text_id", "path", "signature")
         found.append(
             small.repartition("path").sortWithinPartitions("path", "text_id").mapInArrow(
                 _compare_small(threshold - spread), "a long, b long"
@@ -208,14 +211,14 @@ def candidate_links(
         large = shared.filter(F.col("size") > bucket)
         if large.isEmpty():
             break
-        firsts = signs.select(F.col("text_id").alias("first_id"), F.col("signature").alias("pivot"))
-        large = stored(large.join(signs, "text_id").join(firsts, "first_id"), "chosen_paths")
-        near = large.select("text_id", "path", "signature", "pivot", "first_id")
+        firsts = large.groupBy("path").agg(F.min(F.struct("text_id", "signature")).alias("first"))
+        firsts = firsts.select("path", F.col("first.text_id").alias("first_id"), F.col("first.signature").alias("pivot"))
+        near = large.join(firsts, "path").select("text_id", "path", "signature", "pivot", "first_id")
         found.append(near.mapInArrow(_near_first(2 * threshold - 1 - spread), "a long, b long"))
-        placed = near.mapInArrow(_split_further(threshold + spread / 2), "text_id long, path long")
+        placed = near.mapInArrow(_split_further(threshold + spread / 2), "text_id long, path long, signature binary")
     else:
         # What no sampled shingle splits is alike; its exact comparison follows for all of it.
-        found.append(large.select(F.col("text_id").alias("a"), F.col("first_id").alias("b")))
+        found.append(near.select(F.col("text_id").alias("a"), F.col("first_id").alias("b")))
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
