@@ -119,18 +119,18 @@ def _descend(ids: pa.Array, signs: np.ndarray, path: np.ndarray, coordinate: np.
     return pa.RecordBatch.from_arrays([ids, pa.array(down.view(np.int64)), column], names=["text_id", "path", "signature"])
 
 
-def _split_further(threshold: float):
+def _split_further(threshold: float, alike: float):
     """Splits large buckets by one more coordinate, or two, ``1 / threshold`` on average.
 
     A document alike to the bucket's first one has been linked to it and
-    leaves: whatever is similar to such a document is near the first one
-    too, and linked to it as well.
+    leaves.  Whatever is similar to such a document is not far from the
+    first one either, and linked to it by a lower bar.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signs, pivots = _signatures(batch.column(2)), _signatures(batch.column(3))
-            stays = np.flatnonzero((signs == pivots).mean(axis=1) < threshold)
+            stays = np.flatnonzero((signs == pivots).mean(axis=1) < alike)
             ids = batch.column(0).take(pa.array(stays))
             path = batch.column(1).to_numpy().view(np.uint64)[stays]
             first = _mix(path) % COORDINATES
@@ -214,8 +214,8 @@ def candidate_links(
         firsts = large.groupBy("path").agg(F.min(F.struct("text_id", "signature")).alias("first"))
         firsts = firsts.select("path", F.col("first.text_id").alias("first_id"), F.col("first.signature").alias("pivot"))
         near = large.join(firsts, "path").select("text_id", "path", "signature", "pivot", "first_id")
-        found.append(near.mapInArrow(_near_first(2 * threshold - 1 - spread), "a long, b long"))
-        placed = near.mapInArrow(_split_further(threshold + spread / 2), "text_id long, path long, signature binary")
+        found.append(near.mapInArrow(_near_first(3 * threshold - 2 - spread), "a long, b long"))
+        placed = near.mapInArrow(_split_further(threshold, 2 * threshold - 1), "text_id long, path long, signature binary")
     else:
         # What no sampled shingle splits is alike; its exact comparison follows for all of it.
         found.append(near.select(F.col("text_id").alias("a"), F.col("first_id").alias("b")))
