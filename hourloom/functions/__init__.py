@@ -4,7 +4,7 @@ Every function here maps ``Column`` to ``Column`` using built-in Spark SQL
 functions only, so the expressions stay inside whole-stage code generation.
 """
 
-from hourloom.functions.accuracy import merged_ratio, project_ratio
+from hourloom.functions.accuracy import with_accuracy_ratios
 from hourloom.functions.dates import lenient_date, month_label
 from hourloom.functions.dropdown import decode_dropdown, first_field_value
 from hourloom.functions.numbers import lenient_decimal, lenient_number
@@ -18,8 +18,7 @@ __all__ = [
     "lenient_date",
     "lenient_decimal",
     "lenient_number",
-    "merged_ratio",
     "month_label",
-    "project_ratio",
+    "with_accuracy_ratios",
     "strip_unicode",
 ]

@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourloom.functions.numbers import NUMBER_PATTERN, lenient_decimal, number_text
+from hourloom.functions.numbers import NUMBER_PATTERN, number_text
 from hourloom.functions.text import _col, key_text, strip_ascii, strip_unicode
 
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
+INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?\z"
 
 # Wide exact type for the scaling step; larger magnitudes clamp by sign.
-_RATIO_INPUT = "decimal(24,12)"
+_RATIO_INPUT = "decimal(32,12)"
 
 
 def _scale(value: Column, huge_sign: Column) -> Column:
@@ -39,34 +39,10 @@ def _sign(text: Column) -> Column:
     return F.when(F.substring(text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
 
 
-def merged_ratio(c: Column | str) -> Column:
-    """Accuracy from the raw cell, as the merged report reads it."""
-    stripped = strip_unicode(key_text(c))
-    lowered = F.lower(stripped)
-    rest = strip_ascii(F.translate(stripped, "%,", ""))
-    numeric = rest.rlike(NUMBER_PATTERN)
-    infinite = rest.rlike(INFINITY_PATTERN)
-    value = F.when(numeric, rest.try_cast(_RATIO_INPUT))
-    huge = F.when((numeric & value.isNull()) | infinite, _sign(rest))
-    ratio = _scale(value, huge)
-    blank = (stripped == "") | lowered.isin("nan", "none")
-    return F.when(blank, F.lit(0.0)).otherwise(ratio)
-
-
-def project_ratio(c: Column | str) -> Column:
-    """Accuracy from the lenient number of the cell, as the project report reads it."""
-    text = number_text(_col(c))
-    infinite = text.rlike(INFINITY_PATTERN)
-    value = F.when(~infinite, lenient_decimal(c).cast(_RATIO_INPUT))
-    huge = F.when(infinite, _sign(text))
-    return _scale(value, huge)
-
-
 def with_accuracy_ratios(df, cell: Column | str, merged: str | None = None, project: str | None = None, exact: bool = False):
     """Add both accuracy readings of ``cell`` as columns ``merged`` and ``project``.
 
-    Same rules as :func:`merged_ratio` and :func:`project_ratio`, computed in
-    successive projections so every regex runs once per row.  With
+    Computed in successive projections so every regex runs once per row.  With
     ``exact`` the ratios are ``decimal(5,4)`` instead of doubles.
     """
     df = df.withColumns(

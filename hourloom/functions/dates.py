@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hourloom.functions.text import _col
 
 _TIME = r"( \d{1,2}:\d{2}(:\d{2})?)?"
-ISO_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})" + _TIME + "$"
-US_DATE_PATTERN = r"^(\d{1,2}/\d{1,2}/\d{4})" + _TIME + "$"
+ISO_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})" + _TIME + r"\z"
+US_DATE_PATTERN = r"^(\d{1,2}/\d{1,2}/\d{4})" + _TIME + r"\z"
 
 
 def lenient_date(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.text import _col, strip_ascii
 
 # Plain decimal number with optional exponent (after comma removal and trim).
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Exact type of a parsed measure: 14 integer digits, 6 decimals.
 MEASURE_TYPE = "decimal(20,6)"

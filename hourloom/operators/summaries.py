@@ -25,6 +25,7 @@ from hourloom.operators.cleaning import (
 )
 from hourloom.operators.lookup import batch_labels, explode_labels
 from hourloom.operators.spans import END, START, explode_months, is_valid_span, prorate
+from hourloom.plans.workspace import stored
 from hourloom.schemas import MEASURE_COLUMNS
 
 # Sheet keys of the project report, except the looked-up industry.
@@ -189,11 +190,12 @@ def type_pivot(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
 def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """The per-batch project report.
 
-    ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
+    ``project_rows`` are read once: the facts are stored and all parts of the
+    report derive from them.  ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
     batch-level columns (and the batch's industry labels) to the summary
     rows, then the labels are expanded.
     """
-    facts = project_facts(project_rows)
+    facts = stored(project_facts(project_rows), "project_report")
     labels = batch_labels(dimension)
     by_keys = facts.groupBy(*PROJECT_SHEET_KEYS).agg(
         *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],

@@ -25,10 +25,13 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_workers_by_project_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate number of distinct workers per project and month."""
+    """Approximate number of distinct workers per project and month; the blank worker counts as one.
+
+    Sketches pass over empty strings, hence the prefix.
+    """
     months = spans.prorated_assignments(Tables(spark, data_dir).project_rows)
     return months.groupBy("project", "report_month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("worker_id", HLL_LG_K)).alias("workers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "worker_id"), HLL_LG_K)).alias("workers")
     )
 
 

@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from hourloom.functions.dates import lenient_date
 from hourloom.functions.text import key_text
 from hourloom.operators import logs, spans
+from hourloom.plans.workspace import stored
 from hourloom.sources.tables import Tables
 
 
 def project_hours_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = 3, history: int = 12
+    spark: SparkSession, data_dir: str, horizon: int = 3
 ) -> DataFrame:
     """Forecast each project's prorated final hours for the next ``horizon`` months.
 
-    The monthly history is densified (months without rows count 0) between
-    the project's first and last month.  A least-squares trend over the
-    last ``history`` months gives the forecast, floored at 0; the mean of
+    All projects are forecast from the same month, the last one with any
+    hours.  The monthly history is densified (months without rows count 0)
+    from the project's first month to that one.  A least-squares trend over
+    all of it gives the forecast, floored at 0; the mean of
     the last three months is returned alongside as a naive baseline.
     Everything is per-project aggregation over at most one row per month.
     """
     per_month = spans.prorated_assignments(Tables(spark, data_dir).project_rows).groupBy("project", "_month").agg(
         F.sum("final_hours").alias("hours")
     )
-    bounds = per_month.groupBy("project").agg(F.min("_month").alias("_first"), F.max("_month").alias("_last"))
+    per_month = stored(per_month, "project_hours_forecast")
+    last = F.lit(per_month.agg(F.max("_month")).first()[0]).cast("date").alias("_last")
+    bounds = per_month.groupBy("project").agg(F.min("_month").alias("_first")).select("*", last)
     dense = bounds.select(
         "project", "_last", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month")
     ).join(per_month, ["project", "_month"], "left")
     dense = dense.withColumn("hours", F.coalesce("hours", F.lit(0.0))).withColumn(
         "_age", F.months_between("_last", "_month").cast("int")
     )
-    recent = dense.filter(F.col("_age") < history).withColumn(
-        "_x", F.months_between("_month", F.lit("2000-01-01").cast("date")).cast("double")
-    )
-    fit = recent.groupBy("project", "_last").agg(
+    dense = dense.withColumn("_x", F.months_between("_month", F.lit("2000-01-01").cast("date")).cast("double"))
+    fit = dense.groupBy("project", "_last").agg(
         F.regr_slope("hours", "_x").alias("trend_slope"),
         F.regr_intercept("hours", "_x").alias("_intercept"),
         F.avg(F.when(F.col("_age") < 3, F.col("hours"))).alias("recent_average"),
@@ -61,7 +63,8 @@ def logged_hours_anomalies(spark: SparkSession, data_dir: str, threshold: float
     """Score each worker-day-batch of logged hours against the worker's and batch's pattern.
 
     Worker pattern: median and median absolute deviation of the worker's
-    daily logged hours (robust to the anomalies being scored).  Batch
+    daily logged hours (robust to the anomalies being scored); a worker with
+    the same hours on most days is measured by the mean absolute deviation.  Batch
     pattern: mean and standard deviation of worker-day hours on the batch.
     A row is flagged when either score exceeds ``threshold``.  ``on_sheet``
     tells whether the batch text appears on any assignment.
@@ -81,7 +84,7 @@ def logged_hours_anomalies(spark: SparkSession, data_dir: str, threshold: float
         "_dev", F.abs(F.col("_day_hours") - F.col("worker_median"))
     )
     worker_pattern = deviations.groupBy("worker_id", "worker_median").agg(
-        F.percentile_approx("_dev", 0.5, 10000).alias("worker_mad")
+        F.percentile_approx("_dev", 0.5, 10000).alias("worker_mad"), F.avg("_dev").alias("_mean_dev")
     )
     batch_pattern = daily.groupBy("project_batch").agg(
         F.avg("hours").alias("batch_mean"), F.stddev_samp("hours").alias("batch_std")
@@ -95,9 +98,9 @@ def logged_hours_anomalies(spark: SparkSession, data_dir: str, threshold: float
         .join(batch_pattern, "project_batch")
         .join(sheet, "project_batch", "left")
     )
-    worker_score = F.when(
-        F.col("worker_mad") > 0, (F.col("_day_hours") - F.col("worker_median")) / (F.lit(1.4826) * F.col("worker_mad"))
-    )
+    # Each deviation is scaled to equal the standard deviation of normally distributed hours.
+    scale = F.when(F.col("worker_mad") > 0, 1.4826 * F.col("worker_mad")).when(F.col("_mean_dev") > 0, 1.2533 * F.col("_mean_dev"))
+    worker_score = F.coalesce((F.col("_day_hours") - F.col("worker_median")) / scale, F.lit(0.0))
     batch_score = F.when(F.col("batch_std") > 0, (F.col("hours") - F.col("batch_mean")) / F.col("batch_std"))
     out = scored.select(
         "worker_id",

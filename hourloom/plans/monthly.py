@@ -312,15 +312,18 @@ def worker_accuracy_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = rows.groupBy("project", "worker_id").agg(
         (F.sum("_merged_ratio").cast("double") / F.count(F.lit(1))).alias("mean_accuracy"),
         F.count(F.lit(1)).alias("assignment_rows"),
+        # Doubles differ in the last digit for equal means; this quotient doesn't.
+        (F.sum("_merged_ratio").cast("decimal(18,4)") / F.count(F.lit(1)).cast("decimal(12,0)")).alias("_exact"),
     )
-    w = Window.partitionBy("project").orderBy(F.desc("mean_accuracy"))
-    return agg.withColumn("accuracy_rank", F.dense_rank().over(w).cast("int"))
+    w = Window.partitionBy("project").orderBy(F.desc("_exact"))
+    return agg.withColumn("accuracy_rank", F.dense_rank().over(w).cast("int")).drop("_exact")
 
 
 WORKER_ACCURACY_RANK_SQL = (
     "SELECT project, worker_id, mean_accuracy, assignment_rows, "
-    "dense_rank() OVER (PARTITION BY project ORDER BY mean_accuracy DESC)::INTEGER AS accuracy_rank FROM "
-    "(SELECT project, worker_id, sum(merged_ratio)::DOUBLE / count(*) AS mean_accuracy, count(*) AS assignment_rows "
+    "dense_rank() OVER (PARTITION BY project ORDER BY exact DESC)::INTEGER AS accuracy_rank FROM "
+    "(SELECT project, worker_id, sum(merged_ratio)::DOUBLE / count(*) AS mean_accuracy, count(*) AS assignment_rows, "
+    "(sum(merged_ratio) * 10000)::HUGEINT * 1000000000000000 // count(*) AS exact "
     f"FROM ({q.typed_rows()}) WHERE worker_id <> '' GROUP BY ALL)"
 )
 

@@ -177,7 +177,8 @@ def test_distinct_workers_close_to_exact(spark, small_dir):
         for r in approx.approx_distinct_workers_by_project_month(spark, small_dir).collect()
     }
     assert got.keys() == exact.keys()
-    assert all(abs(got[k] - exact[k]) <= max(1, 0.02 * exact[k]) for k in exact)
+    assert all(got[k] == exact[k] for k in exact if exact[k] <= 20)
+    assert all(abs(got[k] - exact[k]) <= 0.02 * exact[k] + 1 for k in exact)
 
 
 def test_quantiles_within_rank_error(spark, small_dir):
@@ -220,11 +221,13 @@ def test_forecast_matches_least_squares(spark, trend_dir):
     assert got[("P", 1)].forecast_month == "2024-07"
     assert math.isclose(got[("P", 1)].forecast_hours, 70.0, rel_tol=1e-9)
     assert math.isclose(got[("P", 2)].forecast_hours, 80.0, rel_tol=1e-9)
-    xs, ys = np.array([1, 2, 3, 4]), np.array([12.0, 12.0, 0.0, 12.0])
+    # Both projects are forecast from June on; Q has no hours in May and June.
+    assert got[("Q", 1)].forecast_month == "2024-07"
+    xs, ys = np.arange(1, 7), np.array([12.0, 12.0, 0.0, 12.0, 0.0, 0.0])
     slope, intercept = np.polyfit(xs, ys, 1)
     assert math.isclose(got[("Q", 1)].trend_slope, slope, abs_tol=1e-9)
-    assert math.isclose(got[("Q", 1)].forecast_hours, max(0.0, intercept + slope * 5), rel_tol=1e-9)
-    assert got[("Q", 1)].history_months == 4
+    assert math.isclose(got[("Q", 1)].forecast_hours, max(0.0, intercept + slope * 7), rel_tol=1e-9)
+    assert got[("Q", 1)].history_months == 6
 
 
 def test_anomaly_batch_scores_match_pandas(spark, small_dir):
