@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ CACHED_WORDS = 300_000
 WRONG_SCRIPT = -50.0
 
 
+@lru_cache(maxsize=65_536)
 def script_of(letter: str) -> str | None:
     point = ord(letter)
     return next((name for name, ranges in SCRIPTS.items() if any(a <= point <= b for a, b in ranges)), None)
@@ -49,7 +51,10 @@ def script_of(letter: str) -> str | None:
 
 @dataclass
 class LanguageModel:
-    """Log probabilities of letter trigrams, one column per language."""
+    """Log probabilities of letter trigrams, one column per language.
+
+    ``scripts`` has the languages of each script that some of them lack.
+    """
 
     languages: list[str]
     rows: dict[str, int]
@@ -73,19 +78,20 @@ class LanguageModel:
                 letters[script][column] += n
         total = sum(letters.values(), np.full(len(languages), 1e-9))
         scripts = {name: seen / total >= 0.01 for name, seen in letters.items()}
-        return cls(languages, rows, np.log(table / np.maximum(table.sum(axis=0), 1e-9)), scripts)
+        scores = np.log(table / np.maximum(table.sum(axis=0), 1e-9))
+        # Only differences between languages count; the best at 0 keeps long sums small.
+        scores -= scores.max(axis=1, keepdims=True, initial=-np.inf) if languages else 0
+        return cls(languages, rows, scores, {name: able for name, able in scripts.items() if able.any() and not able.all()})
 
     def word(self, letters: str) -> np.ndarray:
-        """The word's score for each language, the best at 0."""
+        """The word's score for each language."""
         if not self.languages:
             return np.zeros(0)
         padded = f" {letters} "
-        unseen = len(self.rows)
-        scores = self.scores[[self.rows.get(padded[i : i + 3], unseen) for i in range(len(letters))]].sum(axis=0)
+        row, unseen = self.rows.get, len(self.rows)
+        scores = np.add.reduce(self.scores[[row(padded[i : i + 3], unseen) for i in range(len(letters))]])
         able = self.scripts.get(script_of(letters[0]))
-        if able is not None and able.any():
-            scores = np.where(able, scores, WRONG_SCRIPT + scores.min())
-        return scores - scores.max()
+        return scores if able is None else np.where(able, scores, WRONG_SCRIPT + scores.min())
 
 
 class _ScoredWords(dict):
