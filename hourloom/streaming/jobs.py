@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourloom.functions.text import key_text
 from hourloom.operators import logs
+from hourloom.plans.workspace import stored
 from hourloom.schemas import TIME_LOG_SCHEMA
 from hourloom.streaming import keyed
 from hourloom.streaming.source import ARRIVAL, time_log_stream
@@ -40,9 +41,11 @@ def _latest_in_batch(batch: DataFrame) -> DataFrame:
     return keyed.latest_per_key(batch, LOG_KEY, ["submitted_at", ARRIVAL])
 
 
-def read_log_table(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
-    """Current state of an ingested log table: each response at its latest version."""
-    current = keyed.read_table(spark, table, LOG_KEY, VERSION_ORDER, before_batch)
+def read_log_table(
+    spark: SparkSession, table: str, before_batch: int | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """Current state of an ingested log table: each response (or those in ``only``) at its latest version."""
+    current = keyed.read_table(spark, table, LOG_KEY, VERSION_ORDER, before_batch, only)
     return current.select(*TIME_LOG_SCHEMA.fieldNames())
 
 
@@ -68,20 +71,27 @@ def ingest_time_log(
     return _start(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
-def _batch_totals(current: DataFrame) -> DataFrame:
-    df = logs.with_minute_totals(current.withColumn("project_batch", key_text("project_batch")))
-    agg = df.groupBy("project_batch").agg(
-        F.sum("_total_min").alias("t"), F.sum("_core_min").alias("c"), F.count(F.lit(1)).alias("responses")
-    )
-    return agg.select(
+#: Exact minutes and responses of a batch, as stored between micro-batches.
+TOTALS_SCHEMA = "project_batch STRING, total_min DECIMAL(38,6), core_min DECIMAL(38,6), responses BIGINT"
+
+
+def _signed_minutes(responses: DataFrame, sign: int) -> DataFrame:
+    """What each response adds to (1) or takes from (-1) its batch."""
+    df = logs.with_minute_totals(responses)
+    return df.select(
         "project_batch",
-        logs.hours(F.col("t")).alias("logged_hours"),
-        logs.hours(F.col("c")).alias("core_hours"),
-        logs.hours(F.col("t") - F.col("c")).alias("other_hours"),
-        "responses",
+        (F.col("_total_min") * sign).cast("decimal(38,6)").alias("total_min"),
+        (F.col("_core_min") * sign).cast("decimal(38,6)").alias("core_min"),
+        F.lit(sign).cast("long").alias("responses"),
     )
 
 
+def _summed(parts: DataFrame) -> DataFrame:
+    measures = ["total_min", "core_min", "responses"]
+    kinds = {c: parts.schema[c].dataType for c in measures}
+    return parts.groupBy("project_batch").agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in measures])
+
+
 def batch_log_totals(
     spark: SparkSession,
     source: str,
@@ -93,35 +103,25 @@ def batch_log_totals(
 ) -> StreamingQuery:
     """Keep per-batch logged, core and other hours current as responses arrive.
 
-    Each micro-batch upserts its responses into ``log_table``, then
-    recomputes the totals of only the batches it touched: the batches its
-    responses now name and the ones their replaced versions named (an edit
-    that moves a response takes its hours away from the old batch).  A
-    touched batch left with no responses is retracted from ``totals_table``.
+    Each micro-batch upserts its responses into ``log_table`` and looks up
+    only those responses there.  Their new versions add to the stored totals
+    of their batches and the replaced ones are taken off (an edit may move a
+    response to another batch), so history is never summed again.  A batch
+    left with no responses is retracted from ``totals_table``.  Totals start
+    from those before the micro-batch, so a replay counts nothing twice.
     """
+    # An empty first batch, so that there are always totals to start from.
+    keyed.write_batch(spark.createDataFrame([], TOTALS_SCHEMA), totals_table, -1)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = _latest_in_batch(batch)
-        keyed.write_batch(changes, log_table, batch_id)
-        changed_ids = changes.select(*LOG_KEY)
-        before = read_log_table(spark, log_table, before_batch=batch_id).join(changed_ids, LOG_KEY, "left_semi")
-        touched = (
-            changes.select(key_text("project_batch").alias("project_batch"))
-            .union(before.select(key_text("project_batch").alias("project_batch")))
-            .distinct()
-        )
-        current = read_log_table(spark, log_table).withColumn("_pb", key_text("project_batch"))
-        affected = current.join(touched.withColumnRenamed("project_batch", "_pb"), "_pb", "left_semi").drop("_pb")
-        totals = _batch_totals(affected).withColumn(keyed.DELETED, F.lit(False))
-        gone = touched.join(totals, "project_batch", "left_anti").select(
-            "project_batch",
-            F.lit(None).cast("double").alias("logged_hours"),
-            F.lit(None).cast("double").alias("core_hours"),
-            F.lit(None).cast("double").alias("other_hours"),
-            F.lit(0).cast("long").alias("responses"),
-            F.lit(True).alias(keyed.DELETED),
-        )
-        keyed.write_batch(totals.unionByName(gone), totals_table, batch_id)
+        keyed.write_batch(_latest_in_batch(batch), log_table, batch_id)
+        changed = keyed.read_batch(spark, log_table, batch_id)
+        now = read_log_table(spark, log_table, only=changed)
+        before = read_log_table(spark, log_table, before_batch=batch_id, only=changed)
+        change = _summed(_signed_minutes(now, 1).unionByName(_signed_minutes(before, -1)))
+        stored_totals = keyed.read_table(spark, totals_table, ["project_batch"], before_batch=batch_id, only=change)
+        totals = _summed(change.unionByName(stored_totals))
+        keyed.write_batch(totals.withColumn(keyed.DELETED, F.col("responses") == 0), totals_table, batch_id)
 
     stream = time_log_stream(spark, source, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
@@ -135,7 +135,11 @@ def compact_batch_totals(spark: SparkSession, totals_table: str) -> int:
 def read_batch_totals(spark: SparkSession, totals_table: str) -> DataFrame:
     """Current per-batch totals written by ``batch_log_totals``."""
     return keyed.read_table(spark, totals_table, ["project_batch"]).select(
-        "project_batch", "logged_hours", "core_hours", "other_hours", "responses"
+        "project_batch",
+        logs.hours(F.col("total_min")).alias("logged_hours"),
+        logs.hours(F.col("core_min")).alias("core_hours"),
+        logs.hours(F.col("total_min") - F.col("core_min")).alias("other_hours"),
+        "responses",
     )
 
 
@@ -148,7 +152,7 @@ def worker_daily_minutes(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Logged minutes per worker and submission day, as a windowed aggregation.
+    """Logged minutes per worker and UTC submission day, as a windowed aggregation.
 
     The watermark trails the latest ``submitted_at`` seen by ``lateness``;
     rows older than that arrive too late and are dropped, which bounds the
@@ -165,7 +169,7 @@ def worker_daily_minutes(
     )
     rows = daily.select(
         "worker_id",
-        F.to_date("window.start").alias("day"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int")).alias("day"),
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "logged_minutes",
@@ -198,12 +202,12 @@ def unmatched_log_alerts(
     """Append an alert for every arriving response whose batch is on no assignment.
 
     A stream-static anti join against the distinct batch texts of the
-    assignment sheet; Spark plans the static side's distinct as a
-    partial-aggregated shuffle and picks the join strategy by its size.
+    assignment sheet, which are stored once when the job starts; start it
+    again to pick up batches added to the sheet since.
     Alerts go to the exactly-once file sink, so a restart never repeats
     one.
     """
-    batches = project_rows.select(key_text("project_batch").alias("_pb")).distinct()
+    batches = stored(project_rows.select(key_text("project_batch").alias("_pb")).distinct(), "known_batches")
     stream = time_log_stream(spark, source, max_files_per_trigger).withColumn("_pb", key_text("project_batch"))
     alerts = stream.join(batches, "_pb", "left_anti").select(
         "response_id", "submitted_at", F.col("_pb").alias("project_batch"), "worker_id"

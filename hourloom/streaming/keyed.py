@@ -34,6 +34,11 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch stored."""
+    return spark.read.parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order``."""
     value_cols = [c for c in rows.columns if c not in keys]
@@ -72,11 +77,14 @@ def read_table(
     keys: Sequence[str],
     order: Sequence[Column | str] = (BATCH,),
     before_batch: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The current rows of a keyed table (optionally as of before a batch).
 
     ``order`` decides which stored row of a key is current; it may name
-    ``_batch``, the id of the micro-batch that wrote the row.
+    ``_batch``, the id of the micro-batch that wrote the row.  ``only``
+    limits the read to its keys: other rows are left out right after the
+    scan, before any shuffle where the keys are few.
     """
     rows = spark.read.parquet(table)
     if before_batch is not None:
@@ -85,6 +93,8 @@ def read_table(
     if usable:
         base = spark.read.parquet(f"{_snapshots(table)}/{usable[-1]:012d}")
         rows = base.unionByName(rows.filter(F.col(BATCH) > usable[-1]))
+    if only is not None:
+        rows = rows.join(only.select(*keys), list(keys), "left_semi")
     current = latest_per_key(rows, keys, order)
     return current.filter(~F.col(DELETED)).drop(DELETED, BATCH)
 
@@ -109,9 +119,3 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], order: Sequenc
     marker, fs = _fs(spark, f"{target}/{COMMITTED}")
     fs.create(marker, True).close()
     return upto
-
-
-def has_rows(spark: SparkSession, table: str) -> bool:
-    """Whether any batch has been written to ``table`` yet."""
-    path, fs = _fs(spark, table)
-    return fs.exists(path)

@@ -146,10 +146,8 @@ def test_daily_minutes_equal_batch_windows(spark, small_dir, work):
     )
     a = {(r.worker_id, r.day): (r.logged_minutes, r.responses) for r in got.collect()}
     b = {(r.worker_id, r.day): (r.m, r.n) for r in want.collect()}
-    # the stream drops rows arriving after the watermark has passed their day
-    assert set(a) <= set(b)
-    assert all(a[k][1] <= b[k][1] for k in a)
-    assert len(a) >= 0.5 * len(b)
+    # one file is one micro-batch, so no row comes after the watermark has passed its day
+    assert a == b
 
 
 def test_compaction_keeps_the_current_rows(spark, small_dir, work):
