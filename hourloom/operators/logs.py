@@ -36,7 +36,7 @@ def time_log_latest(time_log: DataFrame) -> DataFrame:
     """Each form response once, at the version with the greatest ``submitted_at``.
 
     Ties on ``submitted_at`` go to the version stored last.  This is one
-    hash aggregation keyed by ``response_id`` with map-side partial
+    aggregation keyed by ``response_id`` with map-side partial
     aggregation, so repeated deliveries collapse before the shuffle.
     """
     columns = [c for c in TIME_LOG_SCHEMA.fieldNames() if c in time_log.columns]

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import days_in_month_overlap, inclusive_days, month_label, months_touched
-from hourloom.functions.text import key_text
 from hourloom.operators.cleaning import typed_assignments
 
 START, END = "_start", "_completion"
@@ -117,7 +116,3 @@ def month_proration(project_rows: DataFrame) -> DataFrame:
         "penalty",
         "billing_hours",
     )
-
-
-def batch_key(c: str = "project_batch") -> Column:
-    return key_text(c)

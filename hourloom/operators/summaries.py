@@ -1,10 +1,11 @@
 """Aggregates behind the two reports.
 
-Project-report side: one pre-aggregation of the typed assignments by the
-eight sheet keys plus work type and the remote flag feeds the project
-summary, the remote/in-house split and the work-type pivot; Spark reuses
-its shuffle for every consumer.  The industry lookup is applied after
-aggregation by multiplying each batch's sums by its task-entry count.
+Project-report side: the report stores one pre-aggregation of the typed
+assignments, by the eight sheet keys plus work type and the remote flag, and
+derives all its parts from it.  Each part on its own (summary, remote/in-house
+split, hours by type, pivot) groups the assignments by just its own keys.  The
+industry lookup is applied after aggregation by multiplying each batch's sums
+by its task-entry count.
 
 Merged-report side: assignments are aggregated by the twelve row keys
 (which include the span), joined to the batch labels, and only then split
@@ -14,6 +15,8 @@ aggregated after the split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,29 +59,31 @@ def _times_k(amount: Column, k: Column) -> Column:
     return (amount * k).cast("double")
 
 
-def project_facts(project_rows: DataFrame) -> DataFrame:
-    """Assignments pre-aggregated by sheet keys, upper-cased work type and remote flag.
+def _categorised(project_rows: DataFrame) -> DataFrame:
+    """Typed assignments with the upper-cased work type and the remote flag."""
+    return typed_assignments(project_rows).withColumns(
+        {"_wtype": work_type_upper("work_type"), "_remote": is_remote("resource_type")}
+    )
+
+
+def project_facts(project_rows: DataFrame, keys: Sequence[str] = (*PROJECT_SHEET_KEYS, "_wtype", "_remote")) -> DataFrame:
+    """Assignments aggregated by ``keys``, by default those of all parts of the project report.
 
     Exact decimal sums of the measures and of the project-mode accuracy,
-    plus the row count.  Every project-report aggregate derives from this.
+    plus the row count.
     """
-    df = typed_assignments(project_rows).withColumns(
-        {"_wtype": work_type_upper("work_type"), "_remote": is_remote("resource_type")}
-    )
-    return df.groupBy(*PROJECT_SHEET_KEYS, "_wtype", "_remote").agg(
+    return _categorised(project_rows).groupBy(*keys).agg(
         *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],
         F.sum("_project_ratio").alias("_ratio"),
         F.count(F.lit(1)).alias("_rows"),
     )
 
 
-def _project_summary(facts: DataFrame, labels: DataFrame) -> DataFrame:
-    by_keys = facts.groupBy(*PROJECT_SHEET_KEYS).agg(
-        *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],
-        F.sum("_ratio").alias("_ratio"),
-        F.sum("_rows").alias("_rows"),
-    )
-    joined = explode_labels(by_keys.join(labels.select("project_batch", "labels"), "project_batch", "left"))
+def project_summary(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Hours, mean project-mode accuracy and row count by the nine project-report keys."""
+    by_keys = project_facts(project_rows, PROJECT_SHEET_KEYS)
+    labels = batch_labels(dimension).select("project_batch", "labels")
+    joined = explode_labels(by_keys.join(labels, "project_batch", "left"))
     k = F.col("_k")
     return joined.select(
         *PROJECT_KEYS,
@@ -92,11 +97,6 @@ def _project_summary(facts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def project_summary(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Hours, mean project-mode accuracy and row count by the nine project-report keys."""
-    return _project_summary(project_facts(project_rows), batch_labels(dimension))
-
-
 def _entries(labels: DataFrame) -> DataFrame:
     return labels.select("project_batch", F.col("entries").alias("_K"))
 
@@ -105,12 +105,13 @@ def _batch_k() -> Column:
     return F.coalesce(F.col("_K"), F.lit(1))
 
 
-def _remote_split(facts: DataFrame, labels: DataFrame) -> DataFrame:
-    per_batch = facts.groupBy("project_batch").agg(
+def remote_split(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per batch, final hours of remote staff versus everyone else."""
+    per_batch = _categorised(project_rows).groupBy("project_batch").agg(
         F.sum(F.when(F.col("_remote"), F.col("_final_hours")).otherwise(0)).alias("_remote_h"),
         F.sum(F.when(~F.col("_remote"), F.col("_final_hours")).otherwise(0)).alias("_inhouse_h"),
     )
-    joined = per_batch.join(_entries(labels), "project_batch", "left")
+    joined = per_batch.join(_entries(batch_labels(dimension)), "project_batch", "left")
     return joined.select(
         "project_batch",
         _times_k(F.col("_remote_h"), _batch_k()).alias("remote_hours"),
@@ -118,14 +119,10 @@ def _remote_split(facts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def remote_split(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per batch, final hours of remote staff versus everyone else."""
-    return _remote_split(project_facts(project_rows), batch_labels(dimension))
-
-
-def _hours_by_type(facts: DataFrame, labels: DataFrame) -> DataFrame:
-    per_type = facts.groupBy("project_batch", "_wtype").agg(F.sum("_final_hours").alias("_h"))
-    joined = per_type.join(_entries(labels), "project_batch", "left")
+def hours_by_type(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Final hours per batch and upper-cased work type."""
+    per_type = _categorised(project_rows).groupBy("project_batch", "_wtype").agg(F.sum("_final_hours").alias("_h"))
+    joined = per_type.join(_entries(batch_labels(dimension)), "project_batch", "left")
     return joined.select(
         "project_batch",
         F.col("_wtype").alias("work_type"),
@@ -133,11 +130,6 @@ def _hours_by_type(facts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def hours_by_type(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Final hours per batch and upper-cased work type."""
-    return _hours_by_type(project_facts(project_rows), batch_labels(dimension))
-
-
 def observed_types(facts: DataFrame) -> Column:
     """Sorted array of every upper-cased work type seen, as a scalar column.
 
@@ -149,8 +141,9 @@ def observed_types(facts: DataFrame) -> Column:
 def _batch_level(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per batch: remote/in-house hours, a full work-type map, labels and K.
 
-    Two small aggregations over the pre-aggregated facts replace the
-    separate group-bys, pivot and outer join of a naive plan.
+    ``facts`` are the stored facts or the assignments themselves.  Two
+    aggregations replace the separate group-bys, pivot and outer join of a
+    naive plan.
     """
     types = observed_types(facts)
     per_type = facts.groupBy("project_batch", "_wtype").agg(
@@ -183,7 +176,7 @@ def _batch_level(facts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def type_pivot(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per batch, final hours for every work type observed anywhere (0 if none)."""
-    level = _batch_level(project_facts(project_rows), batch_labels(dimension))
+    level = _batch_level(_categorised(project_rows), batch_labels(dimension))
     return level.select("project_batch", "type_hours")
 
 
