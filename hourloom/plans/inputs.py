@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.operators import cleaning, logs, lookup, spans
 from hourloom.plans import sql_fragments as q
+from hourloom.plans.workspace import run_dir
 from hourloom.schemas import (
     DEFAULT_INDUSTRY_FIELD_ID,
     DEFAULT_LIST_ID,
@@ -15,6 +16,7 @@ from hourloom.schemas import (
     PROJECT_COLUMNS,
     TIME_LOG_SCHEMA,
 )
+from hourloom.sources import exports
 from hourloom.sources.tables import Tables, read_project_rows
 
 
@@ -87,9 +89,14 @@ VALID_SPANS_SQL = (
 )
 
 
-def invalid_span_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assignments without a valid span, with the reason."""
-    return spans.invalid_span_rows(Tables(spark, data_dir).project_rows)
+def invalid_span_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantine the assignments without a valid span, with the reason.
+
+    They replace the content of the table ``out``, so that the sheet's owners
+    can mend them; without it, of a fresh table in the shared folder.
+    """
+    rows = spans.invalid_span_rows(Tables(spark, data_dir).project_rows)
+    return exports.replace_table(rows, out or run_dir(spark, "invalid_span_rows"))
 
 
 INVALID_SPAN_ROWS_SQL = (
@@ -242,20 +249,29 @@ INDUSTRY_LOOKUP_SQL = (
 )
 
 
-def tasks_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per task id: its latest entry, decoded industry and entry count."""
+def tasks_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One row per task id: its latest entry, decoded industry and entry count.
+
+    The fetched pages are merged into ``table`` (without it, into a fresh one
+    in the shared folder): a task keeps its stored state unless an entry at
+    least as late arrives, tasks that the pages lack stay, and ``entries``
+    counts a task's entries in the last fetch that had it.
+    """
     t = Tables(spark, data_dir)
-    decoded = lookup.decoded_tasks(t.tasks, t.field_defs)
-    latest = decoded.groupBy("task_id").agg(
-        F.max_by(
-            F.struct("name", "status", "archived", "date_updated", "industry_type"),
-            F.struct("date_updated", "fetched_at", "page_no"),
-        ).alias("_v"),
-        F.count(F.lit(1)).alias("entries"),
-    )
-    return latest.select(
-        "task_id", "_v.name", "_v.status", "_v.archived", "_v.date_updated", "_v.industry_type", "entries"
-    )
+    state, version = ["name", "status", "archived", "date_updated", "industry_type"], ["date_updated", "fetched_at", "page_no"]
+
+    def latest(entries: DataFrame, order: list[str], count: Column) -> DataFrame:
+        picked = entries.groupBy("task_id").agg(
+            F.max_by(F.struct(*state, *version[1:]), F.struct(*order)).alias("_v"), count.alias("entries")
+        )
+        return picked.select("task_id", "_v.*", "entries")
+
+    fetched = latest(lookup.decoded_tasks(t.tasks, t.field_defs), version, F.count(F.lit(1)))
+    table = table or run_dir(spark, "tasks_latest")
+    known = exports.read_current_table(spark, table, fetched.schema)
+    both = known.withColumn("_new", F.lit(False)).unionByName(fetched.withColumn("_new", F.lit(True)))
+    merged = latest(both, [*version, "_new"], F.max_by("entries", "_new"))
+    return exports.replace_table(merged, table).select("task_id", *state, "entries")
 
 
 TASKS_LATEST_SQL = (

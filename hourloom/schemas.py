@@ -149,6 +149,12 @@ MINUTE_LABELS = {
     "free_min": "Free time (Minutes)",
 }
 
+# Form questions that name the two keys of a time-log response.
+FORM_KEY_LABELS = {
+    "project_batch": "Project you worked on (Use Ctrl+F to search your required information)",
+    "worker_id": "QAI ID (Use Ctrl+F to search your required information)",
+}
+
 # Sheet header labels of the merged report, keyed by canonical column.
 MERGED_REPORT_LABELS = {
     "report_month": "REPORT_MONTH",
@@ -174,3 +180,13 @@ MERGED_REPORT_LABELS = {
     **{f"{c[:-4]}_hours": MINUTE_LABELS[c] for c in MINUTE_COLUMNS},
     "total_logged_hours": "Total Logged Hours",
 }
+
+# Header labels of the assignment sheet, keyed by canonical column.
+PROJECT_ROW_LABELS = {
+    "month": "Month",
+    "work_type": "Type",
+    **{c: label for c, label in MERGED_REPORT_LABELS.items() if c in PROJECT_COLUMNS},
+}
+
+# Header labels of the time-log form's responses, keyed by canonical column.
+TIME_LOG_LABELS = {**FORM_KEY_LABELS, **MINUTE_LABELS}

@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from hourloom.schemas import (
     FIELD_DEFS_SCHEMA,
     PROJECT_COLUMNS,
+    PROJECT_ROW_LABELS,
     TASKS_SCHEMA,
+    TIME_LOG_LABELS,
     TIME_LOG_SCHEMA,
 )
 
@@ -36,31 +38,39 @@ def _stored_order() -> Column:
     ).alias(ROW_ORDER)
 
 
-def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.options(header=True, multiLine=True, escape='"')
-    return reader.format(fmt)
+def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType, labels: dict[str, str]) -> DataFrame:
+    """A CSV export whose header line says which column is which.
+
+    A column may be headed by its own name or by its label in ``labels``, in
+    any order.  Columns of ``schema`` that the file lacks are null; others
+    that it has follow as text.
+    """
+    df = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    names = {label: column for column, label in labels.items()}
+    df = df.toDF(*[names.get(c, c) for c in df.columns])
+    known = [
+        (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ]
+    return df.select(*known, *[F.col(f"`{c}`") for c in df.columns if c not in schema.fieldNames()])
 
 
 def read_project_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Assignment sheet export with every known column as text.
+    """Assignment sheet export with every known column as text; CSV is read by its header labels.
 
     Columns the file has beyond the known ones pass through with their own
     type; known columns the file lacks come back as null (blank).
     """
+    known = T.StructType([T.StructField(c, T.StringType()) for c in PROJECT_COLUMNS])
     if fmt == "csv":
-        header = spark.read.options(header=True, multiLine=True, escape='"').csv(path).columns
-        extra = [T.StructField(c, T.StringType()) for c in header if c not in PROJECT_COLUMNS]
-    else:
-        found = spark.read.parquet(path).schema
-        extra = [f for f in found.fields if f.name not in PROJECT_COLUMNS]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in PROJECT_COLUMNS] + extra)
-    return _reader(spark, schema, fmt).load(path)
+        return read_labelled_csv(spark, path, known, PROJECT_ROW_LABELS)
+    extra = [f for f in spark.read.parquet(path).schema.fields if f.name not in PROJECT_COLUMNS]
+    return spark.read.schema(T.StructType(known.fields + extra)).parquet(path)
 
 
-def read_time_log(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
-    """Time-log form responses, optionally with their stored order."""
+def read_time_log(spark: SparkSession, path: str, with_order: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Time-log form responses; from Parquet, optionally with their stored order."""
+    if fmt == "csv":
+        return read_labelled_csv(spark, path, TIME_LOG_SCHEMA, TIME_LOG_LABELS)
     df = spark.read.schema(TIME_LOG_SCHEMA).parquet(path)
     if with_order:
         df = df.select(*TIME_LOG_SCHEMA.fieldNames(), _stored_order())
