@@ -95,7 +95,11 @@ CLIENT_MONTH_BILLING_SQL = (
 
 def dl_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery lead and month: prorated hours, distinct workers and batches."""
-    return _months(spark, data_dir).groupBy("report_month", "dl").agg(
+    # The two distinct counts copy their input rows, so these are summed up by worker and batch first.
+    pairs = _months(spark, data_dir).groupBy("report_month", "dl", "worker_id", "project_batch").agg(
+        F.sum("final_hours").alias("final_hours"), F.sum("effective_hours").alias("effective_hours")
+    )
+    return pairs.groupBy("report_month", "dl").agg(
         F.sum("final_hours").alias("final_hours"),
         F.sum("effective_hours").alias("effective_hours"),
         F.countDistinct("worker_id").alias("workers"),
