@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.functions.text import key_text
 from hourloom.operators import cleaning, logs, lookup, spans
 from hourloom.plans import sql_fragments as q
 from hourloom.plans.workspace import run_dir
@@ -89,6 +92,17 @@ VALID_SPANS_SQL = (
 )
 
 
+def sheet_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Assignment sheet exports in CSV, one after the other, with every cell as its exact text.
+
+    Columns are found by their header labels, so each export may order them
+    its own way; a column that an export lacks is ''.
+    """
+    parts = [read_project_rows(spark, path, fmt="csv") for path in paths]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(*[key_text(f"`{c}`").alias(c) for c in rows.columns])
+
+
 def invalid_span_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine the assignments without a valid span, with the reason.
 

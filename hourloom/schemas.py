@@ -96,6 +96,17 @@ FIELD_DEFS_SCHEMA = T.StructType(
     ]
 )
 
+EXPORT_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("folder", T.StringType()),
+        T.StructField("output", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("modified_at", T.TimestampType()),
+    ]
+)
+
 # Task list and dropdown field the reports decode industries from.
 DEFAULT_LIST_ID = "901100223344"
 DEFAULT_INDUSTRY_FIELD_ID = "3f6c2a9e-0b41-4d7a-9e55-1c0d8a7b2e10"

@@ -1,4 +1,4 @@
-"""Declared-schema readers for the four landing tables.
+"""Declared-schema readers for the landing tables.
 
 Each reader declares the schema instead of inferring it, so a malformed or
 drifting file fails loudly instead of silently changing types.  The sheet
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourloom.schemas import (
+    EXPORT_FILES_SCHEMA,
     FIELD_DEFS_SCHEMA,
     PROJECT_COLUMNS,
     PROJECT_ROW_LABELS,
@@ -110,6 +111,10 @@ class Tables:
     def tasks(self) -> DataFrame:
         return read_tasks(self.spark, self.path("tasks"))
 
+    @cached_property
+    def export_files(self) -> DataFrame:
+        return self.spark.read.schema(EXPORT_FILES_SCHEMA).parquet(self.path("export_files"))
+
     @cached_property
     def field_defs(self) -> DataFrame:
         return read_field_defs(self.spark, self.path("field_defs"))

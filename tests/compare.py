@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["project_rows", "time_log", "tasks", "field_defs"]
+TABLES = ["project_rows", "time_log", "tasks", "field_defs", "export_files"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -24,7 +24,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
