@@ -4,13 +4,15 @@ The hashes of all prefixes of a text, modulo two primes, answer in constant
 time whether any two spans are equal, and a binary search over them finds
 how far two texts agree from given places.  The fingerprint is the hash of
 the whole text with its length; two texts are as alike as the share of
-them that their common beginning and common end cover.
+them that spans found in both, in the same order, cover.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 #: Two primes under 2^31 and a base for each.
 PRIMES = np.array([2_147_483_647, 2_147_483_629], np.uint64)
 BASES = (911_382_323, 972_663_749)
+INVERSES = tuple(pow(base, -1, int(prime)) for base, prime in zip(BASES, PRIMES, strict=True))
 BLOCK = 1 << 16
+#: Texts that disagree somewhere agree again where this many characters are equal.
+SPAN = 16
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _first_powers() -> np.ndarray:
+def _first_powers(bases: tuple[int, ...]) -> np.ndarray:
     powers = np.ones((2, BLOCK + 1), np.uint64)
-    for row, base in enumerate(BASES):
+    for row, base in enumerate(bases):
         prime, done = PRIMES[row], 1
         while done <= BLOCK:
             step = np.uint64(pow(base, done, int(prime)))
@@ -35,7 +41,64 @@ def _first_powers() -> np.ndarray:
     return powers
 
 
-_POWERS = _first_powers()
+_POWERS = _first_powers(BASES)
+_INVERSE_POWERS = _first_powers(INVERSES)
+
+
+def _furthest(agree: Callable[[int], bool], most: int) -> int:
+    """The largest length up to ``most`` that agrees, as all shorter ones do."""
+    high = 1
+    while high <= most and agree(high):
+        high *= 2
+    low, high = high // 2, min(high - 1, most)
+    while low < high:
+        middle = (low + high + 1) // 2
+        if agree(middle):
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _may_be_in(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Where ``keys`` may be among ``others``: all that are, and a few more."""
+    mask = np.uint64((1 << (len(others).bit_length() + 4)) - 1)
+    table = np.zeros(int(mask) + 1, bool)
+    table[others & mask] = True
+    return np.flatnonzero(table[keys & mask])
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Keys that also tell the first, second and further rows of an equal key apart."""
+    order = np.argsort(keys, kind="stable")
+    ordered, at = keys[order], np.arange(len(keys))
+    fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    out = np.empty_like(keys)
+    out[order] = ordered + (at - np.maximum.accumulate(np.where(fresh, at, 0))).astype(np.uint64) * _ODD
+    return out
+
+
+def _heaviest_chain(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The runs ``(start, other_start, length)`` of greatest total length that are in order in both texts.
+
+    They come in order of ``start`` and don't overlap there.
+    """
+    # The best chains by where they end in the other text; later ends are heavier.
+    ends, weights, last, before = [], [], [], []
+    for k, (_, start, length) in enumerate(runs):
+        at = bisect_right(ends, start)
+        weight, end = length + (weights[at - 1] if at else 0), start + length
+        before.append(last[at - 1] if at else -1)
+        low = bisect_left(ends, end)
+        if (low and weights[low - 1] >= weight) or (low < len(ends) and ends[low] == end and weights[low] >= weight):
+            continue
+        high = bisect_right(weights, weight, low)
+        ends[low:high], weights[low:high], last[low:high] = [end], [weight], [k]
+    chain, k = [], last[-1] if last else -1
+    while k >= 0:
+        chain.append(runs[k])
+        k = before[k]
+    return chain[::-1]
 
 
 class PrefixHashes:
@@ -74,35 +137,97 @@ class PrefixHashes:
                 return False
         return True
 
-    def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
-        """The most characters that agree from the two places on."""
-        low, high = 0, min(self.length - start, other.length - other_start)
-        while low < high:
-            middle = (low + high + 1) // 2
-            if self.span_equals(start, other, other_start, middle):
-                low = middle
-            else:
-                high = middle - 1
-        return low
-
-    def common_end(self, other: PrefixHashes) -> int:
-        """The most characters that agree up to both ends."""
-        low, high = 0, min(self.length, other.length)
-        while low < high:
-            middle = (low + high + 1) // 2
-            if self.span_equals(self.length - middle, other, other.length - middle, middle):
-                low = middle
-            else:
-                high = middle - 1
-        return low
+    def common_extension(self, start: int, other: PrefixHashes, other_start: int, most: int | None = None) -> int:
+        """The most characters, up to ``most``, that agree from the two places on."""
+        room = min(self.length - start, other.length - other_start)
+        return _furthest(lambda n: self.span_equals(start, other, other_start, n), room if most is None else min(room, most))
+
+    def common_end(self, end: int, other: PrefixHashes, other_end: int, most: int) -> int:
+        """The most characters, up to ``most``, that agree up to the two places."""
+        return _furthest(lambda n: self.span_equals(end - n, other, other_end - n, n), most)
+
+    @cached_property
+    def spans(self) -> np.ndarray:
+        """A key for the ``SPAN`` characters from each place on, equal for equal characters."""
+        count = max(0, self.length - SPAN + 1)
+        keys = np.zeros(count, np.uint64)
+        for row in range(2):
+            prime = PRIMES[row]
+            for at in range(0, count, BLOCK):
+                upto = min(at + BLOCK, count)
+                sums = self.prefix[row, at + SPAN : upto + SPAN] + (prime - self.prefix[row, at:upto])
+                sums = sums * _INVERSE_POWERS[row, : upto - at] % prime
+                if at:
+                    sums = sums * np.uint64(pow(INVERSES[row], at, int(prime))) % prime
+                keys[at:upto] = keys[at:upto] << np.uint64(32) | sums
+        return keys
+
+    def _common_runs(self, other: PrefixHashes, gaps: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int]]:
+        """Runs of places in the gaps from which ``SPAN`` characters agree, in order in both texts."""
+
+        def places(text: PrefixHashes, bounds: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+            at = np.concatenate([np.arange(start, end - SPAN + 1) for start, end in bounds])
+            gap = np.repeat(np.arange(len(bounds), dtype=np.uint64), [end - start - SPAN + 1 for start, end in bounds])
+            return at, text.spans[at] ^ gap * _ODD
+
+        mine, keys = places(self, [gap[:2] for gap in gaps])
+        its, other_keys = places(other, [gap[2:] for gap in gaps])
+        some = _may_be_in(keys, other_keys)
+        if not len(some):
+            return []
+        mine, keys = mine[some], keys[some]
+        some = _may_be_in(other_keys, keys)
+        its, other_keys = its[some], other_keys[some]
+        if not len(some):
+            return []
+        # Where characters repeat, the first place goes with the first, the second with the second.
+        _, a, b = np.intersect1d(_numbered(keys), _numbered(other_keys), assume_unique=True, return_indices=True)
+        order = np.argsort(a)
+        a, b = mine[a[order]], its[b[order]]
+        if not len(a):
+            return []
+        edges = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 1) | (np.diff(b) != 1), [True]]))
+        firsts = edges[:-1]
+        return _heaviest_chain(list(zip(a[firsts].tolist(), b[firsts].tolist(), np.diff(edges).tolist(), strict=True)))
+
+    def shared(self, other: PrefixHashes) -> int:
+        """The characters in spans that both texts have in the same order.
+
+        The common beginning and end count at any length, and so does what
+        extends a shared span; a span between two edits counts from
+        ``SPAN`` characters on.
+        """
+        total, gaps = 0, [(0, self.length, 0, other.length)]
+        while gaps:
+            wide = []
+            for start, end, other_start, other_end in gaps:
+                most = min(end - start, other_end - other_start)
+                begin = self.common_extension(start, other, other_start, most)
+                close = self.common_end(end, other, other_end, most - begin)
+                total += begin + close
+                if most - begin - close >= SPAN:
+                    wide.append((start + begin, end - close, other_start + begin, other_end - close))
+            runs = self._common_runs(other, wide) if wide else []
+            gaps, k = [], 0
+            for start, end, other_start, other_end in wide:
+                found = k
+                while k < len(runs) and runs[k][0] < end:
+                    at, other_at, places = runs[k]
+                    # Neighbouring runs may overlap in either text by less than a span.
+                    over = max(0, start - at, other_start - other_at)
+                    length = places + SPAN - 1 - over
+                    gaps.append((start, at + over, other_start, other_at + over))
+                    start, other_start = at + over + length, other_at + over + length
+                    total += length
+                    k += 1
+                if k > found:
+                    gaps.append((start, end, other_start, other_end))
+        return total
 
     def likeness(self, other: PrefixHashes) -> float:
-        """The share of the longer text that the common beginning and end cover; 1 for equal texts."""
-        longer, shorter = max(self.length, other.length), min(self.length, other.length)
-        if not longer:
-            return 1.0
-        begin = self.common_extension(0, other, 0)
-        return min(shorter, begin + self.common_end(other)) / longer
+        """The share of the longer text that shared spans cover; 1 for equal texts only."""
+        longer = max(self.length, other.length)
+        return self.shared(other) / longer if longer else 1.0
 
 
 def with_neighbours(docs: DataFrame, range_chars: int = 4_000_000, most_ranges: int = 10_000) -> DataFrame:
