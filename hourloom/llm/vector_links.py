@@ -6,7 +6,9 @@ nearest first: a cell's distance is how far the vector would have to move
 to fall into it, combined over both halves.  The visit ends where a
 neighbour at the similarity threshold is no longer expected at the target
 recall; every visited cell is then compared in double precision.  Equal
-vectors are filed once and only count.  Large cells are split over tasks.
+vectors are filed once and only count.  The visitors of a cell and the
+vectors filed there are split into blocks, and every pair of blocks is
+compared on its own, so that no task holds a whole crowded cell.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,31 +89,54 @@ def _visit(grid: ProductGrid, dimension: int, reach: float):
     return visit
 
 
+def pairs_of_blocks(visits: DataFrame, block: int) -> DataFrame:
+    """The rows of every pair of a block of visitors and a block of filed vectors of a cell.
+
+    A pair is named by ``group``, ``cell``, ``visiting`` and ``filing`` and
+    has about ``block`` filed vectors and four times as many visitors at
+    most; ``filed`` tells them apart.  Vectors visit their own cell too.
+    """
+    sizes = visits.groupBy("group", "cell").agg(
+        F.ceil(F.count(F.lit(1)) / (4 * block)).alias("visitings"), F.ceil(F.count_if("at_home") / block).alias("filings")
+    )
+    own_visiting, own_filing = F.pmod(F.xxhash64("first_id"), "visitings"), F.pmod(F.xxhash64("first_id", F.lit(1)), "filings")
+
+    def pair(visiting: Column, filing: Column, filed: bool) -> Column:
+        return F.struct(visiting.alias("visiting"), filing.alias("filing"), F.lit(filed).alias("filed"))
+
+    as_visitor = F.transform(F.sequence(F.lit(0), F.col("filings") - 1), lambda filing: pair(own_visiting, filing, False))
+    as_filed = F.transform(F.sequence(F.lit(0), F.col("visitings") - 1), lambda visiting: pair(visiting, own_filing, True))
+    pairs = F.when(F.col("at_home"), F.concat(as_visitor, as_filed)).otherwise(as_visitor)
+    dealt = visits.join(sizes.filter("filings > 0"), ["group", "cell"]).withColumn("pair", F.explode(pairs))
+    return dealt.select("group", "cell", "pair.*", "first_id", "copies", "vector")
+
+
 def _compare(grid: ProductGrid, dimension: int, reach: float, threshold: float, block: int):
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("first_id")
-        ids, copies = rows["first_id"].to_numpy(), rows["copies"].to_numpy()
-        units, cell = unit_vectors(rows["vector"], dimension), rows["cell"][0].as_py()
-        filed = np.flatnonzero(rows["filed"].to_numpy(zero_copy_only=False))
-        links, roots = np.zeros(len(ids), np.int64), ids.copy()
-        if len(filed):
-            homes = np.concatenate([grid.moves(units[a : a + 1000])[0] for a in range(0, len(ids), 1000)])
-            back = np.concatenate(
-                [grid.moves(units[filed[a : a + 1000]])[1] <= reach**2 for a in range(0, len(filed), 1000)]
-            )
+        visitors, filed = rows.filter(pc.invert(rows["filed"])), rows.filter(rows["filed"])
+        cell = rows["cell"][0].as_py()
+        ids, its_ids = visitors["first_id"].to_numpy(), filed["first_id"].to_numpy()
+        links, its_links = np.zeros(len(ids), np.int64), np.zeros(len(its_ids), np.int64)
+        roots, its_roots = ids.copy(), its_ids.copy()
+        if len(ids) and len(its_ids):
+            copies, its_copies = visitors["copies"].to_numpy(), filed["copies"].to_numpy()
+            units, its_units = unit_vectors(visitors["vector"], dimension), unit_vectors(filed["vector"], dimension)
+            back = np.concatenate([grid.moves(its_units[a : a + 1000])[1] <= reach**2 for a in range(0, len(its_ids), 1000)])
             for at in range(0, len(ids), block):
-                part = np.arange(at, min(at + block, len(ids)))
-                alike = (units[part] @ units[filed].T >= threshold) & (ids[part][:, None] != ids[filed][None, :])
+                part = slice(at, at + block)
+                homes = np.concatenate([grid.moves(units[part][a : a + 1000])[0] for a in range(0, len(ids[part]), 1000)])
+                alike = (units[part] @ its_units.T >= threshold) & (ids[part][:, None] != its_ids[None, :])
                 # A visitor's link counts for it here, and for the filed vector unless that visits in turn.
-                links[part] += alike @ copies[filed]
-                once = alike & ~back[:, homes[part]].T & (homes[part] != cell)[:, None]
-                links[filed] += copies[part] @ once
-                both = np.concatenate([part, filed])
-                square = np.zeros((len(both), len(both)), bool)
-                square[: len(part), len(part) :] = alike
-                square[len(part) :, : len(part)] = alike.T
-                low = linked_roots(square, roots[both])
-                np.minimum.at(roots, both, low)
+                links[part] += alike @ its_copies
+                once = alike & ~back[:, homes].T & (homes != cell)[:, None]
+                its_links += copies[part] @ once
+                n = len(homes)
+                square = np.zeros((n + len(its_ids), n + len(its_ids)), bool)
+                square[:n, n:] = alike
+                square[n:, :n] = alike.T
+                low = linked_roots(square, np.concatenate([roots[part], its_roots]))
+                roots[part], its_roots = low[:n], low[n:]
+        ids, links, roots = (np.concatenate(x) for x in ((ids, its_ids), (links, its_links), (roots, its_roots)))
         found = np.flatnonzero((links > 0) | (roots != ids))
         return pa.table({"first_id": ids[found], "links": links[found], "root": roots[found]})
 
@@ -181,11 +207,8 @@ def link_vectors(
         ),
         "vector_links",
     )
-    parts = visits.filter("at_home").groupBy("group", "cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
-    dealt = visits.join(parts, ["group", "cell"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.withColumn("filed", F.col("at_home") & (F.pmod(F.xxhash64("first_id"), "parts") == F.col("part")))
     compared = stored(
-        dealt.groupBy("group", "cell", "part").applyInArrow(
+        pairs_of_blocks(visits, block).groupBy("group", "cell", "visiting", "filing").applyInArrow(
             _compare(grid, dimension, reach, threshold, block), "first_id long, links long, root long"
         ),
         "vector_links",
