@@ -120,6 +120,14 @@ def _inflate(member: bytes) -> tuple[bytes | None, bool]:
     return (content, False) if unzip.eof else (None, True)
 
 
+def _opens_record(piece: bytes) -> bool:
+    """Whether the piece inflates to the beginning of a record, whole or not."""
+    try:
+        return zlib.decompressobj(31).decompress(MAGIC + piece, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
 class _Members:
     """Joins the pieces between magic bytes into whole members."""
 
@@ -129,15 +137,20 @@ class _Members:
 
     def add(self, piece: bytes) -> bool:
         """Take the next piece in file order; False if it belongs to no member begun so far."""
+        alone = piece
         content, more = _inflate(MAGIC + piece)
         if self.open is not None and (content is None or not content.startswith(b"WARC/")):
             # No record begins here: the magic came up by chance within the open member.
             piece = self.open + MAGIC + piece
             content, more = _inflate(MAGIC + piece)
         if content is None:
-            if not more:
-                return self.open is not None
-            self.open = piece
+            if more:
+                self.open = piece
+                return True
+            if self.open is None:
+                return False
+            # The open member is damaged: nothing that follows can complete it.
+            self.open = alone if _opens_record(alone) else None
             return True
         self.open = None
         if record := parse_record(content):
@@ -163,7 +176,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(records, record), pa.array(pieces, loose)], names=["record", "loose"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, split, number = _Members(), None, 0
+        members, split, number, begun = _Members(), None, 0, False
         for batch in batches:
             left = []
             for piece, file, start in zip(*batch.columns, strict=True):
@@ -171,9 +184,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 if here != split:
                     if members.open is not None:
                         left.append((*split, number, members.open))
-                    members.open, split, number = None, here, 0
+                    members.open, split, number, begun = None, here, 0, False
                 number += 1
-                if piece and not members.add(piece):
+                if not piece:
+                    continue
+                # Until a member surely begins here, a piece may belong to one begun in an earlier split.
+                begun = begun or _opens_record(piece) or _inflate(MAGIC + piece)[0] is not None
+                if not begun or not members.add(piece):
                     left.append((*here, number, piece))
             yield batch_of(members.found, left)
             members.found = []
