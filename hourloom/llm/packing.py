@@ -12,13 +12,14 @@ again.  A repacking is kept only where it saves a sequence.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,22 @@ CACHED_WORDS = 400_000
 class _PackedIds(dict):
     """Little-endian 32-bit token ids of a word and the space before it."""
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, tokenizer_path: str | None):
         import tiktoken
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer_path, self.added = tokenizer_path, []
+        if tokenizer_path:
+            with open(tokenizer_path, encoding="utf-8") as file:
+                self.added = [token["content"] for token in json.load(file).get("added_tokens") or []]
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.tokenizer_path)
 
     def pack(self, text: str) -> bytes:
         ids = self.encoding.encode_ordinary(text)
@@ -54,6 +65,9 @@ class _PackedIds(dict):
         return packed
 
     def document(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         if SHARED_SPACE.search(text):
             return self.pack(text)
         first, *words = text.split(" ")
@@ -61,23 +75,31 @@ class _PackedIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _packed_ids(ranks_path: str) -> _PackedIds:
-    return _PackedIds(ranks_path)
+def _packed_ids(ranks_path: str, tokenizer_path: str | None) -> _PackedIds:
+    return _PackedIds(ranks_path, tokenizer_path)
 
 
 def token_pieces(
-    docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks_path: str,
+    capacity: int = 1024,
+    end_id: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
-    ``ranks_path`` is a byte-level BPE vocabulary as tiktoken ranks; special
-    tokens' strings in a text are ordinary text.  ``end_id`` closes every
-    document.  Only documents over ``capacity`` are cut, and only their
-    first piece may be shorter.  A null text counts as empty.
+    ``ranks_path`` is a byte-level BPE vocabulary as tiktoken ranks, and
+    ``tokenizer_path`` the same one as a ``tokenizers`` file: the strings of
+    its added tokens stand for those tokens in a text.  Without it they are
+    ordinary text.  ``end_id`` closes every document.  Only documents over
+    ``capacity`` are cut, and only their first piece may be shorter.  A null
+    text counts as empty.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, end = _packed_ids(ranks_path), struct.pack("<I", end_id)
+        packed, end = _packed_ids(ranks_path, tokenizer_path), struct.pack("<I", end_id)
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
@@ -207,4 +229,5 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, by the public 50k byte-level vocabulary."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_pieces(stored(token_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken"), "packing"))
+    pieces = token_pieces(docs, f"{folder}/byte_bpe_50k.tiktoken", tokenizer_path=f"{folder}/byte_bpe_50k.json")
+    return pack_pieces(stored(pieces, "packing"))
