@@ -26,6 +26,9 @@ from hourloom.operators.graph import connected_components
 from hourloom.plans.workspace import stored
 
 
+COMPARED = "first_id long, links long, root long"
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
@@ -69,10 +72,10 @@ def unit_vectors(column: pa.ChunkedArray | pa.Array, dimension: int) -> np.ndarr
     return values / np.sqrt((values**2).sum(axis=1, keepdims=True))
 
 
-def is_comparable(vector: str, dimension: int) -> Column:
-    """Of the common dimension, with finite components that aren't all zero."""
+def is_comparable(vector: str) -> Column:
+    """With finite components that aren't all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (F.size(vector) == dimension) & finite & F.exists(vector, lambda x: x != 0)
+    return finite & F.exists(vector, lambda x: x != 0)
 
 
 def _visit(grid: ProductGrid, dimension: int, reach: float):
@@ -143,6 +146,35 @@ def _compare(grid: ProductGrid, dimension: int, reach: float, threshold: float,
     return compare
 
 
+def _compared(
+    firsts: DataFrame, dimension: int, count: int, threshold: float, recall: float, sample: int, cell_rows: int, block: int
+) -> DataFrame:
+    """Links and roots of ``count`` different vectors of one dimension, in parts to be summed."""
+    share = min(1.0, sample / count)
+    drawn = firsts.filter(F.pmod(F.xxhash64("h1", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000).select("vector")
+    points = drawn.limit(2 * sample).toArrow()
+    if not points.num_rows:
+        points = firsts.select("vector").limit(1).toArrow()
+    size = min(256, max(2, math.ceil(math.sqrt(count / cell_rows))))
+    grid = ProductGrid(unit_vectors(points["vector"], dimension), size)
+    # A neighbour at the threshold is this far; in any one direction only by a share of it.
+    radius = math.sqrt(max(0.0, 2 - 2 * threshold))
+    reach = radius / math.sqrt(dimension) * math.sqrt(-2 * math.log(1 - recall))
+    kinds = {c: firsts.schema[c].dataType.simpleString() for c in ("group", "copies", "first_id", "vector")}
+    visits = stored(
+        firsts.select(*kinds).mapInArrow(
+            _visit(grid, dimension, reach), ", ".join(f"`{c}` {k}" for c, k in kinds.items()) + ", cell long, at_home boolean"
+        ),
+        "vector_links",
+    )
+    return stored(
+        pairs_of_blocks(visits, block).groupBy("group", "cell", "visiting", "filing").applyInArrow(
+            _compare(grid, dimension, reach, threshold, block), COMPARED
+        ),
+        "vector_links",
+    )
+
+
 def link_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -157,24 +189,20 @@ def link_vectors(
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Vectors link when their groups are equal and not null and their cosine
-    is at least ``threshold``.  Null or zero vectors, those with a null or
-    non-finite component and those of an uncommon dimension link with
-    nothing.  The codebooks fit on at most about ``sample`` vectors; every
-    vector is filed.  ``recall`` is that expected for a neighbour just at
-    the threshold that differs in a random direction; closer ones are found
-    more surely.  Ids are integers.
+    is at least ``threshold``.  Null or zero vectors and those with a null
+    or non-finite component link with nothing.  Vectors of each dimension
+    link among themselves, over codebooks of their own that fit on at most
+    about ``sample`` vectors; every vector is filed.  ``recall`` is that
+    expected for a neighbour just at the threshold that differs in a random
+    direction; closer ones are found more surely.  Ids are integers.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.col(group_col).alias("group")
     )
-    common = rows.filter("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = rows.select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
     )
-    if common is None or common["n"] < 2:
-        return alone
-    dimension = common["n"]
-    able = F.coalesce(is_comparable("vector", dimension) & F.col("group").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
+    able = F.coalesce(is_comparable("vector") & F.col("group").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     # 0.0 + x turns a negative zero into zero, so equal vectors hash alike.
     same = F.transform("vector", lambda x: x + F.lit(0.0).cast("float"))
     keyed = rows.withColumn("able", able).select(
@@ -187,32 +215,17 @@ def link_vectors(
         .select("group", "h1", "h2", "copies", F.col("first.vec_id").alias("first_id"), "first.vector"),
         "vector_links",
     )
-    count = firsts.count()
-    if not count:
+    counts = sorted(tuple(r) for r in firsts.groupBy(F.size("vector")).count().collect())
+    if not counts:
         return alone
-    share = min(1.0, sample / count)
-    drawn = firsts.filter(F.pmod(F.xxhash64("h1", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000).select("vector")
-    points = drawn.limit(2 * sample).toArrow()
-    if not points.num_rows:
-        points = firsts.select("vector").limit(1).toArrow()
-    size = min(256, max(2, math.ceil(math.sqrt(count / cell_rows))))
-    grid = ProductGrid(unit_vectors(points["vector"], dimension), size)
-    # A neighbour at the threshold is this far; in any one direction only by a share of it.
-    radius = math.sqrt(max(0.0, 2 - 2 * threshold))
-    reach = radius / math.sqrt(dimension) * math.sqrt(-2 * math.log(1 - recall))
-    kinds = {c: firsts.schema[c].dataType.simpleString() for c in ("group", "copies", "first_id", "vector")}
-    visits = stored(
-        firsts.select(*kinds).mapInArrow(
-            _visit(grid, dimension, reach), ", ".join(f"`{c}` {k}" for c, k in kinds.items()) + ", cell long, at_home boolean"
-        ),
-        "vector_links",
-    )
-    compared = stored(
-        pairs_of_blocks(visits, block).groupBy("group", "cell", "visiting", "filing").applyInArrow(
-            _compare(grid, dimension, reach, threshold, block), "first_id long, links long, root long"
-        ),
-        "vector_links",
-    )
+    compared = vectors.sparkSession.createDataFrame([], COMPARED)
+    for dimension, count in counts:
+        if count > 1:
+            alike = firsts.filter(F.size("vector") == dimension)
+            if dimension == 1:
+                # A zero changes no cosine, and each half needs a component.
+                alike, dimension = alike.withColumn("vector", F.concat("vector", F.transform("vector", lambda x: x * 0))), 2
+            compared = compared.union(_compared(alike, dimension, count, threshold, recall, sample, cell_rows, block))
     links = compared.groupBy("first_id").agg(F.sum("links").alias("links"))
     classes = connected_components(compared.filter("root <> first_id"), "first_id", "root")
     known = firsts.select("group", "h1", "h2", "copies", "first_id").join(links, "first_id", "left")
