@@ -14,6 +14,8 @@ passage do not make all its words revealing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +99,11 @@ def revealing_terms(
 
     suspect = docs.filter(F.col(text_col).rlike("@|[0-9]{2}|[0-9][ .-][0-9]"))
     seen = suspect.select(F.explode(mentions(tokens)).alias("m")).select("m.entity", "m.near", F.explode("m.near").alias("term"))
-    # The least hash of the other words stands for the context: near copies mostly share it.
-    context = F.array_min(F.filter("near", lambda other: other != F.col("term")))
+    # The least hash of two other words in a row stands for the context: near copies mostly share it.
+    def couple(a: Column, b: Column) -> Column:
+        return F.when((a != F.col("term")) & (b != F.col("term")), F.xxhash64(a, b))
+
+    context = F.array_min(F.zip_with("near", F.slice("near", 2, 2 * reach + 1), couple))
     pairs = seen.groupBy("entity", "term", context.alias("context")).agg(F.count(F.lit(1)).alias("n"))
     pairs = stored(
         pairs.groupBy("entity", "term").agg(
@@ -172,8 +177,11 @@ def sanitise(docs: DataFrame, text_col: str = "text", terms: DataFrame | None =
     rows = _with_terms(docs, text_col, revealing_terms(docs, text_col) if terms is None else terms)
     text = F.col(f"row.`{text_col}`")
 
-    def replaced(now: Column, pattern: str, by) -> Column:
-        return F.array_join(F.transform(pieces(now, pattern), lambda p: F.concat(p["gap"], F.coalesce(by(p["match"]), F.lit("")))), "")
+    def replaced(now: Column, pattern: str, by: Callable[[Column], Column]) -> Column:
+        def joined(part: Column) -> Column:
+            return F.concat(part["gap"], F.when(part["match"].isNull(), "").otherwise(by(part["match"])))
+
+        return F.array_join(F.transform(pieces(now, pattern), joined), "")
 
     def general(token: Column) -> Column:
         known = _disclosure(token)
