@@ -68,15 +68,20 @@ def _term(token: Column) -> Column:
 
 
 def revealing_terms(
-    docs: DataFrame, text_col: str = "text", reach: int = 5, disclosure: float = 0.8, certainty_bits: int = 10
+    docs: DataFrame,
+    text_col: str = "text",
+    reach: int = 5,
+    disclosure: float = 0.95,
+    least_contexts: int = 4,
+    certainty_bits: int = 10,
 ) -> DataFrame:
     """``term`` (a word's hash) and its greatest ``disclosure`` of any entity, where that is enough.
 
     A word is near an entity when at most ``reach`` words lie between its
     side of the entity and it.  The words must be unlikely to meet there by
-    chance: the evidence of all distinct contexts exceeds the size of the
-    corpus by ``certainty_bits``, and no single context gives over half of
-    it.  In scripts without spaces a run of letters is one word.
+    chance: there are ``least_contexts`` distinct ones, their evidence
+    exceeds the size of the corpus by ``certainty_bits``, and no single
+    context gives over half of it.  In scripts without spaces a run of letters is one word.
     """
     tokens = F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0))
     words = docs.select(F.explode(F.transform(F.filter(tokens, lambda t: ~_is_entity(t)), _term)).alias("term"))
@@ -112,7 +117,7 @@ def revealing_terms(
         "co_occurrence",
     )
     beside = pairs.groupBy("entity").agg(F.sum("near").alias("beside"))
-    varied = pairs.filter((F.col("contexts") > 1) & (2 * F.col("most") <= F.col("near")))
+    varied = pairs.filter((F.col("contexts") >= least_contexts) & (2 * F.col("most") <= F.col("near")))
     total = F.lit(float(vocabulary.agg(F.sum("times")).first()[0] or 1))
     content = F.log2(total / F.col("beside"))
     share = 1 - F.log2(F.greatest(F.col("times") / F.col("near"), F.lit(1.0))) / content
@@ -162,11 +167,12 @@ def _with_terms(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
     each = docs.select(digest.alias("digest"), F.explode(F.array_distinct(F.transform(tokens, _term))).alias("term"))
     held = each.join(terms, "term").groupBy("digest", "term").agg(F.max("disclosure").alias("disclosure"))
     held = held.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
+    held = stored(held, "revealing_terms")  # its known size spares the texts a shuffle where it is small
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), digest.alias("digest"))
     return rows.join(held, "digest", "left").select("row", "terms")
 
 
-def sanitise(docs: DataFrame, text_col: str = "text", terms: DataFrame | None = None, remove_at: float = 0.95) -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text", terms: DataFrame | None = None, remove_at: float = 0.99) -> DataFrame:
     """``docs`` with entities replaced by their kind and revealing terms generalised or removed.
 
     A term that discloses ``remove_at`` or more is removed; others become

@@ -97,7 +97,7 @@ def test_sanitised_texts_hold_neither_entities_nor_names(letters):
     before = {row.doc_id: row.text for row in letters.collect()}
     assert all(clean[i] == before[i] for i in range(100, 160))
     assert clean[300] == before[300].replace("z@copy.example", "[email]")
-    assert "then [removed] left" in {r.doc_id: r.text for r in personal_data.sanitise(letters, remove_at=0.8).collect()}[200]
+    assert "then [removed] left" in {r.doc_id: r.text for r in personal_data.sanitise(letters, remove_at=0.95).collect()}[200]
 
 
 def test_nothing_in_nothing_out(spark):
