@@ -42,11 +42,15 @@ def _has_id(options: Column, option_id: Column) -> Column:
 
 
 def decode_dropdown(value_json: Column | str, options: Column) -> Column:
-    """Decode a raw dropdown value against ``options``.
+    """Decode a raw dropdown value, given as JSON text, against ``options``.
 
     ``options`` is an array of ``struct<option_id, label>`` in display order.
     """
-    v = F.try_parse_json(_col(value_json))
+    return decode_variant(F.try_parse_json(_col(value_json)), options)
+
+
+def decode_variant(v: Column, options: Column) -> Column:
+    """Decode a dropdown value that is already a VARIANT."""
     kind = F.schema_of_variant(v)
     is_object = kind.startswith("OBJECT")
     name_kind = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.functions.dropdown import decode_variant, first_field_value
 from hourloom.functions.text import key_text
 from hourloom.operators import cleaning, logs, lookup, spans
 from hourloom.plans import sql_fragments as q
@@ -19,7 +20,7 @@ from hourloom.schemas import (
     PROJECT_COLUMNS,
     TIME_LOG_SCHEMA,
 )
-from hourloom.sources import exports
+from hourloom.sources import exports, responses
 from hourloom.sources.tables import Tables, read_project_rows
 
 
@@ -263,6 +264,27 @@ INDUSTRY_LOOKUP_SQL = (
 )
 
 
+def task_list_ingest(
+    spark: SparkSession,
+    pages: str,
+    fields: str,
+    list_id: str = DEFAULT_LIST_ID,
+    field_id: str = DEFAULT_INDUSTRY_FIELD_ID,
+) -> DataFrame:
+    """Task entries with their industry, read from landed API responses.
+
+    ``pages`` and ``fields`` are the folders of the task pages and of the
+    field definitions.  A broken page costs only its own entries and leaves
+    a row that says so.
+    """
+    options = lookup.options_array(responses.read_field_responses(spark, fields), list_id, field_id)
+    tasks = responses.read_task_pages(spark, pages).withColumn("_options", options)
+    industry = decode_variant(first_field_value("custom_fields", field_id), F.col("_options"))
+    return tasks.select(
+        "page_no", "readable", "task_id", "name", "status", "archived", F.when(F.col("readable"), industry).alias("industry_type")
+    )
+
+
 def tasks_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One row per task id: its latest entry, decoded industry and entry count.
 
