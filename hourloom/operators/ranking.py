@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourloom.plans.workspace import stored
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -31,3 +33,22 @@ def top_k_per_group(
     second = Window.partitionBy(*group_cols).orderBy(*order)
     ranked = candidates.withColumn(rank_col, F.row_number().over(second)).filter(F.col(rank_col) <= k)
     return ranked.drop("_bucket", "_r")
+
+
+def dense_ranks(df: DataFrame, group_cols: list[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """``df`` with the dense rank of ``value`` within its group, greatest first.
+
+    The distinct values are dealt over range partitions, numbered within
+    each, and lifted by the count of all values in the partitions before; no
+    task holds a whole group.  ``value`` must not be null.
+    """
+    values = df.select(*group_cols, value).distinct()
+    dealt = values.repartitionByRange(*group_cols, F.desc(value)).withColumn("_part", F.spark_partition_id())
+    dealt = stored(dealt, "dense_ranks")  # ranges come from a sample, so they must not be drawn again
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    within = F.row_number().over(Window.partitionBy(*group_cols, "_part").orderBy(F.desc(value)))
+    ranked = dealt.withColumn("_place", within).join(counts, [*group_cols, "_part"])
+    ranked = ranked.select(*group_cols, value, (F.col("_before") + F.col("_place")).alias(rank_col))
+    return df.join(ranked, [*group_cols, value])

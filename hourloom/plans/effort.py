@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import lenient_date
+from hourloom.functions.dropdown import first_field_value
+from hourloom.functions.numbers import lenient_decimal
+from hourloom.functions.text import key_text
 from hourloom.operators import logs
 from hourloom.operators.cleaning import typed_assignments
 from hourloom.plans import sql_fragments as q
@@ -141,3 +144,51 @@ WORKER_DAILY_LOGGED_HOURS_SQL = (
     "SELECT worker_id, wd AS work_date, sum(total_min)::DOUBLE / 60 AS total_hours, sum(core_min)::DOUBLE / 60 AS core_hours, "
     f"count(*) AS responses FROM (SELECT *, {q.date('work_date')} AS wd FROM ({_LATEST_MINUTES})) GROUP BY worker_id, wd"
 )
+
+
+#: The tasks' custom field that holds their number of frames.
+FRAMES_FIELD_ID = "d3e4f5a6-b7c8-4d9e-8f01-a2b3c4d5e6f7"
+
+
+def _frame_count(custom_fields: str) -> Column:
+    """A task's frames, from a JSON number or the text of a JSON string; null without a count above 0."""
+    value = first_field_value(custom_fields, FRAMES_FIELD_ID)
+    json = F.try_parse_json(value)
+    kind = F.schema_of_variant(json)
+    text = F.when(kind == "STRING", F.try_variant_get(json, "$", "string")).when(value.rlike(r"^\s*[-0-9]"), value)
+    count = lenient_decimal(text)
+    return F.when(kind.isNotNull() & (count > 0), count)
+
+
+def batch_frame_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames annotated per hour worked, for every batch with tasks that say how many frames they have.
+
+    A task counts once, at its latest entry.
+    """
+    t = Tables(spark, data_dir)
+    order = ["date_updated", "fetched_at", "page_no", "name", "frames"]
+    entries = t.tasks.withColumns({"name": key_text("name"), "frames": _frame_count("custom_fields")})
+    latest = entries.groupBy("task_id").agg(F.max(F.struct(*order)).alias("_v")).filter("_v.frames IS NOT NULL")
+    frames = latest.groupBy(F.col("_v.name").alias("project_batch")).agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("_v.frames").cast("double").alias("frames")
+    )
+    worked = typed_assignments(t.project_rows).groupBy("project_batch").agg(F.sum("_final_hours").cast("double").alias("final_hours"))
+    rate = F.when(F.col("final_hours") != 0, F.col("frames") / F.col("final_hours"))
+    return frames.join(worked, "project_batch").select(
+        "project_batch", "tasks", "frames", "final_hours", rate.alias("frames_per_hour")
+    )
+
+
+_FRAMES = q.first_value(FRAMES_FIELD_ID)
+BATCH_FRAME_RATE_SQL = (
+    f"WITH v AS (SELECT *, {_FRAMES} AS j FROM tasks), "
+    "c AS (SELECT *, CASE WHEN json_valid(j) THEN CASE json_type(j) WHEN 'VARCHAR' THEN json_extract_string(j, '$') "
+    "WHEN 'UBIGINT' THEN j WHEN 'BIGINT' THEN j WHEN 'DOUBLE' THEN j END END AS cell FROM v), "
+    f"n AS (SELECT *, CASE WHEN {q.num('cell')} > 0 THEN {q.num('cell')} END AS f FROM c), "
+    "l AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY date_updated DESC, fetched_at DESC, "
+    "page_no DESC, name DESC, f DESC NULLS LAST) = 1), "
+    "b AS (SELECT coalesce(name, '') AS project_batch, count(*) AS tasks, sum(f)::DOUBLE AS frames FROM l WHERE f IS NOT NULL GROUP BY 1), "
+    f"h AS (SELECT project_batch, sum(d_final_hours)::DOUBLE AS final_hours FROM ({q.typed_rows()}) GROUP BY 1) "
+    "SELECT project_batch, tasks, frames, final_hours, CASE WHEN final_hours <> 0 THEN frames / final_hours END AS frames_per_hour "
+    "FROM b JOIN h USING (project_batch)"
+)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from hourloom.operators import lookup, spans
 from hourloom.operators.cleaning import is_remote, typed_assignments
-from hourloom.operators.ranking import top_k_per_group
+from hourloom.operators.ranking import dense_ranks, top_k_per_group
 from hourloom.plans import sql_fragments as q
+from hourloom.plans.workspace import stored
 from hourloom.sources.tables import Tables
 
 
@@ -319,8 +320,8 @@ def worker_accuracy_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         # Doubles differ in the last digit for equal means; this quotient doesn't.
         (F.sum("_merged_ratio").cast("decimal(18,4)") / F.count(F.lit(1)).cast("decimal(12,0)")).alias("_exact"),
     )
-    w = Window.partitionBy("project").orderBy(F.desc("_exact"))
-    return agg.withColumn("accuracy_rank", F.dense_rank().over(w).cast("int")).drop("_exact")
+    ranked = dense_ranks(stored(agg, "worker_accuracy"), ["project"], "_exact")
+    return ranked.select("project", "worker_id", "mean_accuracy", "assignment_rows", F.col("rank").cast("int").alias("accuracy_rank"))
 
 
 WORKER_ACCURACY_RANK_SQL = (

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourloom.plans import sql_fragments as q
 from hourloom.plans.workspace import run_dir
 from hourloom.sources.tables import Tables
 from hourloom.streaming import jobs
@@ -52,3 +53,41 @@ def streaming_unmatched_log_alerts(spark: SparkSession, data_dir: str, base: str
         spark, _log_path(data_dir), rows, f"{folder}/alerts", f"{folder}/checkpoint"
     ).awaitTermination()
     return jobs.read_alerts(spark, f"{folder}/alerts")
+
+
+def streaming_log_corrections(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """What each edited form response changed: its batch and hours before and after."""
+    folder = run_dir(spark, "streaming_log_corrections", base)
+    jobs.log_corrections(
+        spark, _log_path(data_dir), f"{folder}/versions", f"{folder}/corrections", f"{folder}/checkpoint"
+    ).awaitTermination()
+    return jobs.read_corrections(spark, f"{folder}/corrections")
+
+
+STREAMING_LOG_CORRECTIONS_SQL = (
+    "WITH p AS (SELECT * EXCLUDE (_pos) FROM (SELECT *, row_number() OVER () AS _pos FROM time_log) "
+    "QUALIFY row_number() OVER (PARTITION BY response_id, submitted_at ORDER BY _pos DESC) = 1), "
+    "v AS (SELECT response_id, submitted_at, lag(submitted_at) OVER w AS replaced_at, lag(project_batch) OVER w AS batch_before, "
+    "project_batch AS batch_after, lag(total_min) OVER w::DOUBLE / 60 AS hours_before, total_min::DOUBLE / 60 AS hours_after "
+    f"FROM ({q.minutes('p')}) WINDOW w AS (PARTITION BY response_id ORDER BY submitted_at)) "
+    "SELECT * FROM v WHERE replaced_at IS NOT NULL"
+)
+
+
+def streaming_log_sittings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Each worker's sittings: form submissions with at most half an hour between them."""
+    folder = run_dir(spark, "streaming_log_sittings", base)
+    jobs.log_sittings(
+        spark, _log_path(data_dir), f"{folder}/submissions", f"{folder}/sittings", f"{folder}/checkpoint"
+    ).awaitTermination()
+    return jobs.read_sittings(spark, f"{folder}/submissions", f"{folder}/sittings")
+
+
+STREAMING_LOG_SITTINGS_SQL = (
+    f"WITH s AS (SELECT response_id, worker_id, submitted_at AS ts, {q.date('work_date')} AS wd FROM time_log "
+    "WHERE coalesce(worker_id, '') <> ''), "
+    "o AS (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY worker_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS opens FROM s), "
+    "n AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY worker_id ORDER BY ts) AS sitting FROM o) "
+    "SELECT worker_id, min(ts) AS sitting_start, max(ts) AS sitting_end, count(DISTINCT response_id) AS responses, "
+    "count(DISTINCT wd) AS work_days FROM n GROUP BY worker_id, sitting"
+)

@@ -13,12 +13,15 @@ The ``*_result`` helpers read a job's current output as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hourloom.functions.dates import lenient_date
 from hourloom.functions.text import key_text
 from hourloom.operators import logs
+from hourloom.operators.asof import as_of_join
+from hourloom.operators.intervals import merged_spans
 from hourloom.plans.workspace import stored
 from hourloom.schemas import TIME_LOG_SCHEMA
 from hourloom.streaming import keyed
@@ -219,3 +222,103 @@ def unmatched_log_alerts(
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Alerts committed so far by ``unmatched_log_alerts``."""
     return spark.read.parquet(output)
+
+
+VERSION_KEY = ["response_id", "submitted_at"]
+
+
+def log_corrections(
+    spark: SparkSession,
+    source: str,
+    versions_table: str,
+    corrections_table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep a table of what each edit of a response changed.
+
+    All versions are kept in ``versions_table``.  A micro-batch looks up
+    only those of its own responses and puts them in order again, however
+    long ago they came: a version that arrives late becomes the one that
+    the next replaced.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        typed = logs.with_minute_totals(batch).select(*VERSION_KEY, "project_batch", "_total_min", ARRIVAL)
+        keyed.write_batch(keyed.latest_per_key(typed, VERSION_KEY, [ARRIVAL]), versions_table, batch_id)
+        changed = keyed.read_batch(spark, versions_table, batch_id).select("response_id").distinct()
+        order = [keyed.BATCH, ARRIVAL]
+        versions = keyed.read_table(spark, versions_table, VERSION_KEY, order, before_batch=batch_id + 1, only=changed)
+        now = F.struct("submitted_at", "project_batch", "_total_min")
+        before = F.lag(now).over(Window.partitionBy("response_id").orderBy("submitted_at"))
+        corrections = versions.withColumn("_before", before).filter("_before IS NOT NULL").select(
+            *VERSION_KEY,
+            F.col("_before.submitted_at").alias("replaced_at"),
+            F.col("_before.project_batch").alias("batch_before"),
+            F.col("project_batch").alias("batch_after"),
+            logs.hours(F.col("_before._total_min")).alias("hours_before"),
+            logs.hours(F.col("_total_min")).alias("hours_after"),
+        )
+        keyed.write_batch(corrections, corrections_table, batch_id)
+
+    stream = time_log_stream(spark, source, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
+def read_corrections(spark: SparkSession, corrections_table: str) -> DataFrame:
+    """Current corrections written by ``log_corrections``."""
+    return keyed.read_table(spark, corrections_table, VERSION_KEY)
+
+
+SITTING_KEY = ["worker_id", "sitting_start"]
+SUBMISSION = ["worker_id", "submitted_at", "response_id"]
+
+
+def log_sittings(
+    spark: SparkSession,
+    source: str,
+    submissions_table: str,
+    sittings_table: str,
+    checkpoint: str,
+    gap: str = "30 minutes",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Group each worker's submissions into sittings, with at most ``gap`` between two of them.
+
+    No submission is too late.  A micro-batch joins its own submissions with
+    the stored sittings within reach; a sitting that was joined to an
+    earlier one is retracted.
+    """
+    keyed.write_batch(spark.createDataFrame([], "worker_id STRING, sitting_start TIMESTAMP, sitting_end TIMESTAMP"), sittings_table, -1)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        named = batch.withColumns({"worker_id": key_text("worker_id"), "work_date": lenient_date(F.col("work_date"))})
+        keyed.write_batch(named.filter("worker_id <> ''").select(*SUBMISSION, "work_date").distinct(), submissions_table, batch_id)
+        times = keyed.read_batch(spark, submissions_table, batch_id).select("worker_id", F.col("submitted_at").alias("start")).distinct()
+        new = merged_spans(times.withColumn("end", F.col("start")), ["worker_id"], gap)
+        workers = new.select("worker_id").distinct()
+        known = keyed.read_table(spark, sittings_table, SITTING_KEY, before_batch=batch_id, only=workers)
+        known = known.select("worker_id", F.col("sitting_start").alias("start"), F.col("sitting_end").alias("end"))
+        reach = F.expr(f"INTERVAL {gap}")
+        near = (F.col("k.start") <= F.col("n.end") + reach) & (F.col("k.end") >= F.col("n.start") - reach)
+        near = known.alias("k").join(new.alias("n"), (F.col("k.worker_id") == F.col("n.worker_id")) & near, "left_semi")
+        joined = merged_spans(new.unionByName(near), ["worker_id"], gap)
+        # A sitting under the same key replaces the stored one; the others that were joined are gone.
+        rows = joined.withColumn(keyed.DELETED, F.lit(False)).unionByName(near.withColumn(keyed.DELETED, F.lit(True)))
+        rows = rows.groupBy("worker_id", "start").agg(F.min_by("end", keyed.DELETED).alias("end"), F.min(keyed.DELETED).alias(keyed.DELETED))
+        keyed.write_batch(rows.withColumnsRenamed({"start": "sitting_start", "end": "sitting_end"}), sittings_table, batch_id)
+
+    stream = time_log_stream(spark, source, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
+def read_sittings(spark: SparkSession, submissions_table: str, sittings_table: str) -> DataFrame:
+    """Current sittings with their distinct responses and days worked."""
+    submissions = spark.read.parquet(submissions_table).select(*SUBMISSION, "work_date")
+    sittings = keyed.read_table(spark, sittings_table, SITTING_KEY)
+    placed = as_of_join(submissions, sittings, ["worker_id"], "submitted_at", "sitting_start")
+    return placed.groupBy("worker_id", "state.sitting_start", "state.sitting_end").agg(
+        F.countDistinct("response_id").alias("responses"), F.countDistinct("work_date").alias("work_days")
+    )

@@ -83,8 +83,9 @@ def read_table(
 
     ``order`` decides which stored row of a key is current; it may name
     ``_batch``, the id of the micro-batch that wrote the row.  ``only``
-    limits the read to its keys: other rows are left out right after the
-    scan, before any shuffle where the keys are few.
+    limits the read to the keys, or part of the keys, that it holds: other
+    rows are left out right after the scan, before any shuffle where the
+    keys are few.
     """
     rows = spark.read.parquet(table)
     if before_batch is not None:
@@ -94,7 +95,8 @@ def read_table(
         base = spark.read.parquet(f"{_snapshots(table)}/{usable[-1]:012d}")
         rows = base.unionByName(rows.filter(F.col(BATCH) > usable[-1]))
     if only is not None:
-        rows = rows.join(only.select(*keys), list(keys), "left_semi")
+        held = [k for k in keys if k in only.columns]
+        rows = rows.join(only.select(*held), held, "left_semi")
     current = latest_per_key(rows, keys, order)
     return current.filter(~F.col(DELETED)).drop(DELETED, BATCH)
 

@@ -185,3 +185,36 @@ def test_snapshot_respects_retractions(spark, work):
     assert got == [(1, "a"), (3, "c")]
     before = sorted(tuple(r) for r in keyed.read_table(spark, table, ["k"], before_batch=1).collect())
     assert before == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("job,order", [("corrections", [[0, 1], [2], [3]]), ("sittings", [[1, 3], [0], [2]])])
+def test_restarts_change_no_result(spark, odd_dir, work, job, order):
+    """Sittings also see later submissions land before earlier ones."""
+    paths = _land(spark, read_time_log(spark, f"{odd_dir}/time_log.parquet"), os.path.join(work, "held"), 4)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    start, read, sql = {
+        "corrections": (jobs.log_corrections, lambda: jobs.read_corrections(spark, f"{work}/out"), streams.STREAMING_LOG_CORRECTIONS_SQL),
+        "sittings": (jobs.log_sittings, lambda: jobs.read_sittings(spark, f"{work}/log", f"{work}/out"), streams.STREAMING_LOG_SITTINGS_SQL),
+    }[job]
+    for step in order:
+        for i in step:
+            os.rename(paths[i], os.path.join(landing, os.path.basename(paths[i])))
+        start(spark, landing, f"{work}/log", f"{work}/out", f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(read(), duck(odd_dir, sql))
+
+
+def test_a_late_version_takes_its_place(spark, work):
+    # made-up versions of one response; the middle one lands last
+    blank = {c: None for c in TIME_LOG_SCHEMA.fieldNames()}
+    hours = [dt.datetime(2024, 5, 1, h) for h in range(3)]
+    versions = [{**blank, "response_id": 1, "submitted_at": at, "project_batch": f"b{h}", "qa_min": str(60 * h)} for h, at in enumerate(hours)]
+    landing = os.path.join(work, "late")
+    os.makedirs(landing)
+    found = []
+    for name, rows in {"a": [versions[0], versions[2], versions[0]], "b": [versions[1]]}.items():
+        _write_file(spark.createDataFrame(rows, TIME_LOG_SCHEMA), landing, f"{name}.parquet")
+        jobs.log_corrections(spark, landing, f"{work}/log", f"{work}/out", f"{work}/ck").awaitTermination()
+        rows = jobs.read_corrections(spark, f"{work}/out").collect()
+        found.append(sorted((r.batch_before, r.batch_after, r.hours_after - r.hours_before) for r in rows))
+    assert found == [[("b0", "b2", 2.0)], [("b0", "b1", 1.0), ("b1", "b2", 1.0)]]
