@@ -51,18 +51,37 @@ class ProductGrid:
         self.half = sample.shape[1] // 2
         self.books = [learn_codebook(x.copy(), size) for x in (sample[:, : self.half], sample[:, self.half :])]
 
-    def moves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's cell, and the squared way from it into every cell."""
-        own, ways = [], []
+    def ways(self, units: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each half: every vector's own centre, and the squared way from it to all centres."""
+        found = []
         for part, centres in zip((units[:, : self.half], units[:, self.half :]), self.books, strict=True):
             far = (centres**2).sum(axis=1) - 2 * part @ centres.T
             near = far.argmin(axis=1)
             apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(axis=2))[near]
             way = (far - far.min(axis=1, keepdims=True)) / (2 * np.where(apart > 0, apart, 1))
-            own.append(near)
-            ways.append(way**2)
-        cells = own[0] * len(self.books[1]) + own[1]
-        return cells, (ways[0][:, :, None] + ways[1][:, None, :]).reshape(len(units), -1)
+            found.append((near, way**2))
+        return found
+
+    def visits(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, cell and whether it is the row's own, for every cell within ``reach`` of a vector.
+
+        Both halves are sorted by their ways.  For each centre of the first
+        half in turn, the second's are taken from the nearest on, until the
+        two ways add up to more than the reach; the grid is never spelt out.
+        """
+        (near, first), (its_near, second) = self.ways(units)
+        order, its_order = first.argsort(axis=1), second.argsort(axis=1)
+        first, second = np.take_along_axis(first, order, 1), np.take_along_axis(second, its_order, 1)
+        rows, cells, size = [], [], len(self.books[1])
+        for step in range(first.shape[1]):
+            going = np.flatnonzero(first[:, step] <= reach**2)
+            if not len(going):
+                break
+            row, its_step = np.nonzero(first[going, step, None] + second[going] <= reach**2)
+            rows.append(going[row])
+            cells.append(order[going[row], step] * size + its_order[going[row], its_step])
+        rows, cells = np.concatenate(rows), np.concatenate(cells)
+        return rows, cells, near[rows] * size + its_near[rows] == cells
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array, dimension: int) -> np.ndarray:
@@ -83,10 +102,9 @@ def _visit(grid: ProductGrid, dimension: int, reach: float):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                own, ways = grid.moves(unit_vectors(part.column("vector"), dimension))
-                row, cell = np.nonzero(ways <= reach**2)
+                row, cell, own = grid.visits(unit_vectors(part.column("vector"), dimension), reach)
                 take = part.take(pa.array(row))
-                columns = [*take.columns, pa.array(cell), pa.array(own[row] == cell)]
+                columns = [*take.columns, pa.array(cell), pa.array(own)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "cell", "at_home"])
 
     return visit
@@ -110,8 +128,12 @@ def pairs_of_blocks(visits: DataFrame, block: int) -> DataFrame:
     as_visitor = F.transform(F.sequence(F.lit(0), F.col("filings") - 1), lambda filing: pair(own_visiting, filing, False))
     as_filed = F.transform(F.sequence(F.lit(0), F.col("visitings") - 1), lambda visiting: pair(visiting, own_filing, True))
     pairs = F.when(F.col("at_home"), F.concat(as_visitor, as_filed)).otherwise(as_visitor)
-    dealt = visits.join(sizes.filter("filings > 0"), ["group", "cell"]).withColumn("pair", F.explode(pairs))
-    return dealt.select("group", "cell", "pair.*", "first_id", "copies", "vector")
+    # Stored sizes are known to be small, so that the visits need no shuffle by cell to meet them.
+    sizes = stored(sizes.filter("filings > 0"), "vector_links")
+    dealt = visits.join(sizes, ["group", "cell"]).withColumn("pair", F.explode(pairs))
+    dealt = dealt.select("group", "cell", "pair.*", "first_id", "copies", "vector")
+    # Without this, rows that were dealt by cell alone would stay so, a crowded cell in one task.
+    return dealt.repartition("group", "cell", "visiting", "filing")
 
 
 def _compare(grid: ProductGrid, dimension: int, reach: float, threshold: float, block: int):
@@ -124,16 +146,18 @@ def _compare(grid: ProductGrid, dimension: int, reach: float, threshold: float,
         if len(ids) and len(its_ids):
             copies, its_copies = visitors["copies"].to_numpy(), filed["copies"].to_numpy()
             units, its_units = unit_vectors(visitors["vector"], dimension), unit_vectors(filed["vector"], dimension)
-            back = np.concatenate([grid.moves(its_units[a : a + 1000])[1] <= reach**2 for a in range(0, len(its_ids), 1000)])
+            (_, its_first), (_, its_second) = grid.ways(its_units)
             for at in range(0, len(ids), block):
                 part = slice(at, at + block)
-                homes = np.concatenate([grid.moves(units[part][a : a + 1000])[0] for a in range(0, len(ids[part]), 1000)])
+                (home, _), (its_home, _) = grid.ways(units[part])
+                away = home * len(grid.books[1]) + its_home != cell
+                back = its_first[:, home] + its_second[:, its_home] <= reach**2
                 alike = (units[part] @ its_units.T >= threshold) & (ids[part][:, None] != its_ids[None, :])
                 # A visitor's link counts for it here, and for the filed vector unless that visits in turn.
                 links[part] += alike @ its_copies
-                once = alike & ~back[:, homes].T & (homes != cell)[:, None]
+                once = alike & ~back.T & away[:, None]
                 its_links += copies[part] @ once
-                n = len(homes)
+                n = len(home)
                 square = np.zeros((n + len(its_ids), n + len(its_ids)), bool)
                 square[:n, n:] = alike
                 square[n:, :n] = alike.T
