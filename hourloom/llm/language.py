@@ -9,13 +9,13 @@ language that holds most of its letters.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +37,10 @@ SCRIPTS = {
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
 }
 UNDETERMINED = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
-CACHED_WORDS = 300_000
+#: What falls out of a word.  Marks stay, as many scripts write vowels with them.
+NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_not_letters = regex.compile(NOT_LETTERS)
+CACHED_WORDS, CACHED_LETTERS = 300_000, 20_000_000
 #: Log score of a word for a language whose texts never use the word's script.
 WRONG_SCRIPT = -50.0
 
@@ -101,10 +103,11 @@ class _ScoredWords(dict):
         self.model = model
         self.scores = np.zeros((CACHED_WORDS, len(model.languages)), np.float32)
         self.letters = np.zeros(CACHED_WORDS, np.int64)
-        self.used = 1
+        self.used, self.held = 1, 0
 
     def __missing__(self, word: str) -> int:
-        letters = NOT_LETTERS.sub("", word).lower()
+        letters = _not_letters.sub("", word).lower()
+        self.held += len(word)
         if not letters:
             self[word] = 0
             return 0
@@ -118,7 +121,7 @@ class _ScoredWords(dict):
 
     def trim(self) -> None:
         """Start afresh once full; only between batches, as rows are in use within one."""
-        if self.used >= CACHED_WORDS:
+        if self.used >= CACHED_WORDS or self.held >= CACHED_LETTERS:
             self.clear()
             self.__dict__.update(_ScoredWords(self.model).__dict__)
 
@@ -153,14 +156,14 @@ def label_words(scores: np.ndarray, words: np.ndarray, lengths: np.ndarray, pena
 
 
 def learn_languages(
-    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = 500, trigrams: int = 200_000
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = 500
 ) -> LanguageModel:
     """A model of the languages named in ``lang``.
 
     Fits on about ``texts`` documents of each language, drawn by a hash of
-    ``key``, and keeps at most the ``trigrams`` most frequent rows.  Rows
-    without a text or language are left out; with none left the model knows
-    no language.
+    ``key``; that bounds the model's size, and no language takes room from
+    another.  Rows without a text or language are left out; with none left
+    the model knows no language.
     """
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
@@ -168,12 +171,13 @@ def learn_languages(
         return LanguageModel.from_counts([])
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, texts / n))])[F.col(lang)]
     drawn = labelled.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    words = drawn.select(lang, F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).filter("word <> ''")
+    words = drawn.select(lang, F.explode(F.split(F.lower(text), r"(?U)\s+")).alias("word"))
+    words = words.withColumn("word", F.regexp_replace("word", NOT_LETTERS, "")).filter("word <> ''")
     padded = words.groupBy(lang, "word").count().withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     grams = padded.select(
         lang, "count", F.explode(F.expr("transform(sequence(1, length(word) - 2), i -> substring(word, i, 3))")).alias("gram")
     )
-    counts = grams.groupBy(lang, "gram").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "gram", lang).limit(trigrams)
+    counts = grams.groupBy(lang, "gram").agg(F.sum("count").alias("n"))
     return LanguageModel.from_counts([tuple(r) for r in counts.collect()])
 
 
