@@ -32,7 +32,8 @@ from hourloom.operators.graph import connected_components
 from hourloom.plans.workspace import stored
 
 COORDINATES = 64
-CACHED_WORDS = 400_000
+#: Longer words, as in text without spaces, are not kept.
+CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 NOT_WORD = re.compile(r"[\W_]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20_011)
@@ -52,7 +53,9 @@ class _WordHashes(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         plain = NOT_WORD.sub("", word.lower())
-        value = self[word] = xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
+        value = xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
+        if len(word) <= CACHED_LENGTH:
+            self[word] = value
         return value
 
 

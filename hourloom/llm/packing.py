@@ -31,7 +31,8 @@ from hourloom.plans.workspace import stored
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space with white space on both sides: only there do neighbouring words share a token.
 SHARED_SPACE = re.compile(r"\s (?!\S)")
-CACHED_WORDS = 400_000
+#: Longer words, as in text without spaces, are not kept.
+CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 
 
 class _PackedIds(dict):
@@ -59,6 +60,8 @@ class _PackedIds(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > CACHED_LENGTH:
+            return self.pack(" " + word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         packed = self[word] = self.pack(" " + word)

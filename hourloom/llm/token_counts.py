@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+#: Longer words, as in text without spaces, are not kept.
+CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +74,8 @@ class WordCounts(dict):
             if best[start] + score > best[last + 1]:
                 best[last + 1], count[last + 1] = best[start] + score, count[start] + 1
         close(len(marked))
-        self[word] = count[-1]
+        if len(word) <= CACHED_LENGTH:
+            self[word] = count[-1]
         return count[-1]
 
     def text(self, text: str) -> int:

@@ -76,9 +76,10 @@ def write_pages(
     digests = rows.select("page_id", F.sha1("html").alias("sha"), F.octet_length("html").alias("size"))
     first = digests.filter(F.col("size") >= least_bytes).groupBy("sha").agg(F.max("page_id").alias("refers_to"))
     again = digests.join(first, "sha").filter("page_id < refers_to AND size >= " + str(int(least_bytes)))
-    marked = rows.join(again.select("page_id", "sha", "refers_to").distinct(), ["page_id"], "left")
     # Rows may share an id but not the payload.
-    marked = marked.withColumn("refers_to", F.when(F.col("sha") == F.sha1("html"), F.col("refers_to"))).drop("sha")
+    marked = rows.withColumn("sha", F.sha1("html")).join(
+        again.select("page_id", "sha", "refers_to").distinct(), ["page_id", "sha"], "left"
+    )
 
     def record(page_id: int | None, url: str | None, html: str, refers_to: int | None) -> bytes:
         payload = html.encode()
