@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.llm.arrays import placed_matches
 from hourloom.plans.workspace import stored
 
 #: Each kind, in the order that breaks ties: its pattern, the group that holds the value and the value's least length.
@@ -29,29 +30,22 @@ PLACEHOLDER = "[secret]"
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Start, end (exclusive), kind and value hash of every match, in order.
-
-    The text between the matches gives their places, in code points.
-    """
+    """Start, end (exclusive), kind and value hash of every match, in order and in code points."""
     pattern, group, least = KINDS[kind]
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) if group else values
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), values.alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("array()").cast(_SPANS).alias("found"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["whole"]), F.lit(0))
-        fits = F.coalesce(F.length(piece["value"]) >= least, F.lit(False))
-        if kind == "opaque":
-            fits &= F.coalesce(piece["value"].rlike(MIXED), F.lit(False))
+
+    def value(match: Column) -> Column:
+        return F.regexp_extract(match["match"], pattern, group)
+
+    def fits(match: Column) -> Column:
+        long_enough = F.length(value(match)) >= least
+        return long_enough & value(match).rlike(MIXED) if kind == "opaque" else long_enough
+
+    def span(match: Column) -> Column:
         order = F.lit(list(KINDS).index(kind))
-        span = F.struct(begin.alias("start"), order.alias("order"), end.alias("end"), F.xxhash64(piece["value"]).alias("value"))
-        found = F.when(fits, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.cast("long").alias("at"), found.cast(_SPANS).alias("found"))
+        return F.struct(match["start"].alias("start"), order.alias("order"), match["end"].alias("end"), F.xxhash64(value(match)).alias("value"))
 
-    found = F.aggregate(pieces, start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.expr("array()").cast(_SPANS))
+    found = F.transform(F.filter(placed_matches(text, pattern), fits), span)
+    return F.when(text.rlike(pattern), found).otherwise(F.expr("array()")).cast(_SPANS)
 
 
 _SPANS = "array<struct<start:long,order:int,end:long,value:long>>"
