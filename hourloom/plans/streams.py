@@ -39,10 +39,20 @@ def streaming_batch_log_totals(spark: SparkSession, data_dir: str, base: str | N
 
 
 def streaming_worker_daily_minutes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Per worker and submission day, logged minutes from a watermarked windowed stream."""
+    """Per worker and submission day, minutes logged in responses that arrive in time, edits replacing what they edit."""
     folder = run_dir(spark, "streaming_worker_daily_minutes", base)
-    jobs.worker_daily_minutes(spark, _log_path(data_dir), f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return jobs.read_daily_minutes(spark, f"{folder}/table")
+    jobs.worker_daily_minutes(
+        spark, _log_path(data_dir), f"{folder}/log", f"{folder}/totals", f"{folder}/checkpoint"
+    ).awaitTermination()
+    return jobs.read_daily_minutes(spark, f"{folder}/totals")
+
+
+# For a log that lands at once, so that no response is late.
+STREAMING_WORKER_DAILY_MINUTES_SQL = (
+    "SELECT worker_id, submitted_at::DATE AS day, date_trunc('day', submitted_at) AS window_start, "
+    "date_trunc('day', submitted_at) + INTERVAL 1 DAY AS window_end, sum(total_min)::DOUBLE AS logged_minutes, "
+    f"count(*) AS responses FROM ({q.minutes('(' + q.latest_log() + ')')}) GROUP BY ALL"
+)
 
 
 def streaming_unmatched_log_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ The ``*_result`` helpers read a job's current output as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,25 +76,52 @@ def ingest_time_log(
     return _start(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
-#: Exact minutes and responses of a batch, as stored between micro-batches.
-TOTALS_SCHEMA = "project_batch STRING, total_min DECIMAL(38,6), core_min DECIMAL(38,6), responses BIGINT"
+#: Exact minutes and number of responses under a key, as stored between micro-batches.
+TOTALS_SCHEMA = "total_min DECIMAL(38,6), core_min DECIMAL(38,6), responses BIGINT"
+DAY_KEY = ["worker_id", "day"]
 
 
-def _signed_minutes(responses: DataFrame, sign: int) -> DataFrame:
-    """What each response adds to (1) or takes from (-1) its batch."""
+def _signed_minutes(responses: DataFrame, sign: int, keys: dict[str, Column]) -> DataFrame:
+    """What each response adds to (1) or takes from (-1) the total it belongs to."""
     df = logs.with_minute_totals(responses)
     return df.select(
-        "project_batch",
+        *[key.alias(name) for name, key in keys.items()],
         (F.col("_total_min") * sign).cast("decimal(38,6)").alias("total_min"),
         (F.col("_core_min") * sign).cast("decimal(38,6)").alias("core_min"),
         F.lit(sign).cast("long").alias("responses"),
     )
 
 
-def _summed(parts: DataFrame) -> DataFrame:
+def _summed(parts: DataFrame, keys: Iterable[str]) -> DataFrame:
     measures = ["total_min", "core_min", "responses"]
     kinds = {c: parts.schema[c].dataType for c in measures}
-    return parts.groupBy("project_batch").agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in measures])
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in measures])
+
+
+def _keep_totals(
+    spark: SparkSession, log_table: str, totals_table: str, keys: dict[str, Column]
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch step that counts each response once, at its latest version.
+
+    It upserts its responses into ``log_table`` and looks up only those
+    there.  Their new versions add to the stored totals and the replaced
+    ones are taken off, also where an edit moves a response to another key,
+    so history is never summed again.  A key left with no responses is
+    retracted.  Totals start from those before the micro-batch, so a replay
+    counts nothing twice.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(_latest_in_batch(batch), log_table, batch_id)
+        changed = keyed.read_batch(spark, log_table, batch_id)
+        now = read_log_table(spark, log_table, only=changed)
+        before = read_log_table(spark, log_table, before_batch=batch_id, only=changed)
+        change = _summed(_signed_minutes(now, 1, keys).unionByName(_signed_minutes(before, -1, keys)), keys)
+        stored_totals = keyed.read_table(spark, totals_table, list(keys), before_batch=batch_id, only=change)
+        totals = _summed(change.unionByName(stored_totals), keys)
+        keyed.write_batch(totals.withColumn(keyed.DELETED, F.col("responses") == 0), totals_table, batch_id)
+
+    return update
 
 
 def batch_log_totals(
@@ -104,28 +133,10 @@ def batch_log_totals(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-batch logged, core and other hours current as responses arrive.
-
-    Each micro-batch upserts its responses into ``log_table`` and looks up
-    only those responses there.  Their new versions add to the stored totals
-    of their batches and the replaced ones are taken off (an edit may move a
-    response to another batch), so history is never summed again.  A batch
-    left with no responses is retracted from ``totals_table``.  Totals start
-    from those before the micro-batch, so a replay counts nothing twice.
-    """
+    """Keep per-batch logged, core and other hours current as responses and their edits arrive."""
     # An empty first batch, so that there are always totals to start from.
-    keyed.write_batch(spark.createDataFrame([], TOTALS_SCHEMA), totals_table, -1)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(_latest_in_batch(batch), log_table, batch_id)
-        changed = keyed.read_batch(spark, log_table, batch_id)
-        now = read_log_table(spark, log_table, only=changed)
-        before = read_log_table(spark, log_table, before_batch=batch_id, only=changed)
-        change = _summed(_signed_minutes(now, 1).unionByName(_signed_minutes(before, -1)))
-        stored_totals = keyed.read_table(spark, totals_table, ["project_batch"], before_batch=batch_id, only=change)
-        totals = _summed(change.unionByName(stored_totals))
-        keyed.write_batch(totals.withColumn(keyed.DELETED, F.col("responses") == 0), totals_table, batch_id)
-
+    keyed.write_batch(spark.createDataFrame([], f"project_batch STRING, {TOTALS_SCHEMA}"), totals_table, -1)
+    update = _keep_totals(spark, log_table, totals_table, {"project_batch": F.col("project_batch")})
     stream = time_log_stream(spark, source, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
@@ -149,47 +160,37 @@ def read_batch_totals(spark: SparkSession, totals_table: str) -> DataFrame:
 def worker_daily_minutes(
     spark: SparkSession,
     source: str,
-    table: str,
+    log_table: str,
+    totals_table: str,
     checkpoint: str,
     lateness: str = "2 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Logged minutes per worker and UTC submission day, as a windowed aggregation.
+    """Logged minutes per worker and UTC submission day, each response at its latest version.
 
     The watermark trails the latest ``submitted_at`` seen by ``lateness``;
-    rows older than that arrive too late and are dropped, which bounds the
-    state to the open windows.  Exact re-deliveries of a response version
-    are dropped within the watermark.  Updated windows are upserted into
-    ``table`` keyed by worker and day, so the table always holds each
-    window's current total.
+    rows older than that arrive too late and are dropped.  An edit replaces
+    the minutes of the version before it, on the day that one was submitted.
     """
+    keyed.write_batch(spark.createDataFrame([], f"worker_id STRING, day DATE, {TOTALS_SCHEMA}"), totals_table, -1)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86_400).cast("int"))
+    update = _keep_totals(spark, log_table, totals_table, {"worker_id": key_text("worker_id"), "day": day})
     stream = time_log_stream(spark, source, max_files_per_trigger).withWatermark("submitted_at", lateness)
-    once = stream.dropDuplicatesWithinWatermark(["response_id", "submitted_at"])
-    counted = logs.with_minute_totals(once.withColumn("worker_id", key_text("worker_id")))
-    daily = counted.groupBy(F.window("submitted_at", "1 day"), "worker_id").agg(
-        F.sum("_total_min").cast("double").alias("logged_minutes"), F.count(F.lit(1)).alias("responses")
-    )
-    rows = daily.select(
-        "worker_id",
-        F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int")).alias("day"),
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "logged_minutes",
-        "responses",
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, table, batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+    # Every row is distinct by its arrival; this step drops those behind the watermark.
+    timely = stream.dropDuplicatesWithinWatermark(["response_id", "submitted_at", ARRIVAL])
+    return _start(timely.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
-def read_daily_minutes(spark: SparkSession, table: str) -> DataFrame:
+def read_daily_minutes(spark: SparkSession, totals_table: str) -> DataFrame:
     """Current per-worker daily minutes written by ``worker_daily_minutes``."""
-    return keyed.read_table(spark, table, ["worker_id", "day"]).select(
-        "worker_id", "day", "window_start", "window_end", "logged_minutes", "responses"
+    start = F.unix_date("day").cast("long") * 86_400
+    return keyed.read_table(spark, totals_table, DAY_KEY).select(
+        *DAY_KEY,
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + 86_400).alias("window_end"),
+        F.col("total_min").cast("double").alias("logged_minutes"),
+        "responses",
     )
 
 

@@ -136,18 +136,28 @@ def test_alerts_not_repeated_after_restart(spark, small_dir, work):
     assert jobs.read_alerts(spark, f"{work}/alerts").count() == int(want.n[0])
 
 
-def test_daily_minutes_equal_batch_windows(spark, small_dir, work):
-    got = streams.streaming_worker_daily_minutes(spark, small_dir, base=work)
-    log = logs.with_minute_totals(
-        read_time_log(spark, f"{small_dir}/time_log.parquet").dropDuplicates(["response_id", "submitted_at"])
-    )
-    want = log.groupBy(F.coalesce("worker_id", F.lit("")).alias("worker_id"), F.to_date("submitted_at").alias("day")).agg(
-        F.sum("_total_min").cast("double").alias("m"), F.count(F.lit(1)).alias("n")
-    )
-    a = {(r.worker_id, r.day): (r.logged_minutes, r.responses) for r in got.collect()}
-    b = {(r.worker_id, r.day): (r.m, r.n) for r in want.collect()}
+def test_daily_minutes_count_the_latest_versions(spark, odd_dir, work):
+    got = streams.streaming_worker_daily_minutes(spark, odd_dir, base=work)
     # one file is one micro-batch, so no row comes after the watermark has passed its day
-    assert a == b
+    assert_same_rows(got, duck(odd_dir, streams.STREAMING_WORKER_DAILY_MINUTES_SQL))
+
+
+def test_daily_minutes_follow_edits_and_drop_late_rows(spark, work):
+    # made-up responses: the first is edited the next day, the last comes days late
+    blank = {c: None for c in TIME_LOG_SCHEMA.fieldNames()} | {"worker_id": "w"}
+    files = [[(1, 1, "60"), (2, 1, "30")], [(1, 2, "45")], [(3, 20, "5")], [(4, 21, "5"), (5, 2, "99")]]
+    landing = os.path.join(work, "edits")
+    os.makedirs(landing)
+    found = []
+    for k, rows in enumerate(files):
+        rows = [{**blank, "response_id": i, "submitted_at": dt.datetime(2024, 5, day), "qa_min": m} for i, day, m in rows]
+        _write_file(spark.createDataFrame(rows, TIME_LOG_SCHEMA), landing, f"{k}.parquet")
+        jobs.worker_daily_minutes(spark, landing, f"{work}/log", f"{work}/out", f"{work}/ck").awaitTermination()
+        rows = jobs.read_daily_minutes(spark, f"{work}/out").collect()
+        found.append({r.day.day: (r.logged_minutes, r.responses) for r in rows})
+    assert found[0] == {1: (90, 2)}
+    assert found[1] == {1: (30, 1), 2: (45, 1)}
+    assert found[3] == {1: (30, 1), 2: (45, 1), 20: (5, 1), 21: (5, 1)}
 
 
 def test_compaction_keeps_the_current_rows(spark, small_dir, work):
