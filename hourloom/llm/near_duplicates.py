@@ -35,6 +35,8 @@ COORDINATES = 64
 #: Longer words, as in text without spaces, are not kept.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 NOT_WORD = re.compile(r"[\W_]+")
+#: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han): each is a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20_011)
 _FACTORS = _random.integers(0, 2**31, COORDINATES, dtype=np.uint32) * 2 + 1
@@ -63,7 +65,12 @@ _words = _WordHashes()
 
 
 def shingle_set(text: str, words: int = 5) -> np.ndarray:
-    """Sorted distinct 32-bit hashes of the text's shingles; shorter texts have one."""
+    """Sorted distinct 32-bit hashes of the text's shingles; shorter texts have one.
+
+    In scripts written without spaces every letter counts as a word.
+    """
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \1 ", text)
     tokens = text.split()
     hashes = np.fromiter(map(_words.__getitem__, tokens), np.uint64, len(tokens))
     hashes = hashes[hashes != 0]

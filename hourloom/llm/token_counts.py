@@ -27,15 +27,20 @@ CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 def unigram_vocabulary(model_path: str) -> dict[str, float]:
     """Pieces and log probabilities of a sentencepiece vocabulary file.
 
-    The files hold merge ranks, not probabilities, so a piece's probability
-    falls with its rank as words' frequencies do.  Control and byte pieces
-    never match text and are left out.
+    A unigram model's own scores are taken.  Other files hold merge ranks,
+    whole numbers, in their place; there a piece's probability falls with
+    its rank as words' frequencies do.  Control and byte pieces never match
+    text and are left out.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    numbers = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return {model.id_to_piece(i): -math.log(rank + 2) for rank, i in enumerate(numbers)}
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    numbers = [i for i in range(model.vocab_size()) if not any(kind(i) for kind in special)]
+    scores = [model.get_score(i) for i in numbers]
+    if all(score.is_integer() for score in scores):
+        scores = [-math.log(rank + 2) for rank in range(len(scores))]
+    return dict(zip(map(model.id_to_piece, numbers), scores, strict=True))
 
 
 class WordCounts(dict):
@@ -91,7 +96,10 @@ def _word_counts(model_path: str) -> WordCounts:
 
 
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_chars`` and ``n_tokens`` of every document; a null text has none."""
+    """``doc_id``, ``n_chars`` and ``n_tokens`` of every document; a null text has none.
+
+    A space that begins a text is the mark of its first word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _word_counts(model_path)
