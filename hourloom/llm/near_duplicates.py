@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.llm.blocks import linked_roots
@@ -95,15 +95,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, signatures, sets = [], [], []
-        for text in batch.column(1):
-            text = text.as_py() or ""
-            shingles = shingle_set(text)
-            digests.append(xxhash.xxh3_128_digest(text.encode()))
+        signatures, sets = [], []
+        for text in batch.column(2):
+            shingles = shingle_set(text.as_py() or "")
             sets.append(shingles.tobytes())
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-        columns = [pa.array(x, pa.binary()) for x in (digests, signatures, sets)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "digest", "signature", "shingles"])
+        columns = [batch.column(0), batch.column(1), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "signature", "shingles"])
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -203,7 +201,7 @@ def candidate_links(
     """Pairs ``a``, ``b`` of texts that connect every candidate pair, directly or not."""
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**3))
     spread = 3 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
-    signs = texts.filter("signature IS NOT NULL AND text_id IS NOT NULL").select("text_id", "signature")
+    signs = texts.filter("signature IS NOT NULL").select("text_id", "signature")
     # The first level moves ids alone; signatures join once a document shares a bucket, and stay with it.
     placed = signs.mapInArrow(_start_runs(runs), "text_id long, path long")
     found = []
@@ -287,66 +285,122 @@ def _verify(threshold: float):
     return verify
 
 
+def text_digest(text_col: str) -> Column:
+    """What tells one text from another; a null text counts as empty."""
+    return F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
+def pairs_of_blocks(members: DataFrame, threshold: float, block: int) -> DataFrame:
+    """``members`` (``component``, ``size`` and more) once for each pair of blocks it is compared in: ``left``, ``right``.
+
+    A large component is cut by set size, in steps of the threshold, and
+    then into blocks of about ``block`` sets.  Sets two or more steps apart
+    can't reach the threshold, so only blocks of the same or the next step
+    meet.  Smaller components are one block.
+    """
+    # A hair wider than the threshold, so that rounding never sets a pair at the threshold two steps apart.
+    step = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
+    stepped = members.withColumn("step", step)
+    counts = stepped.groupBy("component", "step").agg(F.count(F.lit(1)).alias("n"))
+    steps = counts.groupBy("component").agg(
+        F.sum("n").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("step", F.ceil(F.col("n") / block).alias("blocks")))).alias("blocks"),
+    )
+
+    def named(step: Column, number: Column) -> Column:
+        return step * F.lit(2**32) + number
+
+    def blocks_of(step: Column) -> Column:
+        count = F.coalesce(F.element_at("blocks", step), F.lit(0))
+        numbers = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
+        return F.transform(numbers, lambda number: named(step, number))
+
+    around = F.concat(*[blocks_of(F.col("step") + away) for away in (-1, 0, 1)])
+    own = named(F.col("step"), F.pmod(F.xxhash64("text_id"), F.element_at("blocks", F.col("step"))))
+    whole, none = F.col("total") <= block, F.lit(0).cast("long")
+    return (
+        stepped.join(steps, "component")
+        .withColumn("block", F.when(whole, none).otherwise(own))
+        .withColumn("other", F.explode(F.when(whole, F.array(none)).otherwise(around)))
+        .select(*members.columns, "block", whole.alias("whole"), F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text", block: int = 512
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``n_text_links``, ``kept``.
+    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``n_text_links``, ``kept``, ``text_md5``.
 
     ``class_id`` is the smallest id reachable over links, ``n_links`` the
     other documents linked directly (copies included) and ``n_text_links``
-    the different texts among them.  ``kept`` marks the class's smallest
-    id.  A null text counts as empty; texts without a word link only with
-    their copies.  Ids are integers; a row without one gets a null class
-    unless it has copies with ids.
+    the different texts among them.  ``kept`` marks one row of each class,
+    with its smallest id.  A null text counts as empty; texts without a word
+    link only with their copies.  Ids are integers.  They may repeat: rows
+    are told apart by themselves and texts by ``text_md5``.  Rows without an
+    id link like others; a class without any id has a null ``class_id``.
     """
-    named = docs.select(F.col(id_col).cast("long"), text_col)
-    sketches = stored(
-        named.mapInArrow(_sketch, "doc_id long, digest binary, signature binary, shingles binary"), "near_duplicates"
-    )
+    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(text_col).alias("text_md5"), F.col(text_col).alias("text"))
+    sketches = named.mapInArrow(_sketch, "doc_id long, text_md5 string, signature binary, shingles binary")
+    sketches = stored(sketches.withColumn("row_id", F.monotonically_increasing_id()), "near_duplicates")
+    # The row that stands for a text or a class: smallest id first, rows without one last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "signature"))
     texts = stored(
-        sketches.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "signature")).alias("first"), F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"))
-        .select("digest", "text_id", "copies", "first.signature"),
+        sketches.groupBy("text_md5")
+        .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("text_md5", "copies", "first.unnamed", "first.doc_id", F.col("first.row_id").alias("text_id"), "first.signature"),
         "near_duplicates",
     )
     groups = stored(connected_components(candidate_links(texts, threshold), "a", "b"), "near_duplicates")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    members = (
-        groups.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("node").alias("text_id"), "component", "blocks", "block",
-            F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-        )
-    )
+    sets = sketches.select(F.col("row_id").alias("text_id"), "shingles", (F.length("shingles") / 4).alias("size"))
+    grouped = groups.withColumnRenamed("node", "text_id").join(texts.select("text_id", "copies"), "text_id")
+    sized = stored(grouped.join(sets.select("text_id", "size"), "text_id"), "near_duplicates")
+    members = pairs_of_blocks(sized, threshold, block)
     # Small groups share tasks; every pair of blocks of a large one has its own.
     bundles = max(1, math.ceil(groups.count() / 1024))
-    whole = F.pmod(F.xxhash64("component"), F.lit(bundles))
-    members = members.withColumn("_task", F.when(F.col("blocks") == 1, whole).otherwise(F.xxhash64("component", "left", "right")))
-    sets = sketches.select(F.col("doc_id").alias("text_id"), "digest", "shingles")
-    members = members.join(texts.select("text_id", "copies", "digest"), "text_id").join(sets, ["text_id", "digest"])
-    members = members.dropDuplicates(["text_id", "component", "left", "right"])
+    shared = F.pmod(F.xxhash64("component"), F.lit(bundles))
+    members = members.withColumn("_task", F.when(F.col("whole"), shared).otherwise(F.xxhash64("component", "left", "right")))
+    members = members.join(sets.drop("size"), "text_id")
     verified = stored(
         members.groupBy("_task").applyInArrow(_verify(threshold), "text_id long, texts long, links long, root long"),
         "near_duplicates",
     )
-    classes = connected_components(verified.filter("text_id <> root"), "text_id", "root")
+    classes = connected_components(verified.filter("text_id <> root"), "text_id", "root").withColumnRenamed("node", "text_id")
     linked = verified.groupBy("text_id").agg(F.sum("texts").alias("texts"), F.sum("links").alias("links"))
+    heads = (
+        classes.join(texts, "text_id")
+        .groupBy("component")
+        .agg(F.min(F.struct("unnamed", "doc_id", "text_id")).alias("head"))
+    )
     result = (
-        texts.select("digest", "text_id", "copies")
+        texts.select("text_md5", "text_id", "copies", F.struct("unnamed", "doc_id", "text_id").alias("own"))
         .join(linked, "text_id", "left")
-        .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+        .join(classes.join(heads, "component").select("text_id", "head"), "text_id", "left")
+        .withColumn("head", F.coalesce("head", "own"))
     )
-    return sketches.select("doc_id", "digest").join(result, "digest").select(
+    return sketches.select("doc_id", "row_id", "text_md5").join(result, "text_md5").select(
         "doc_id",
-        F.coalesce("component", "text_id").alias("class_id"),
+        F.col("head.doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("texts", F.lit(0)).alias("n_text_links"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component", "text_id"), F.lit(False)).alias("kept"),
+        (F.col("row_id") == F.col("head.text_id")).alias("kept"),
+        "text_md5",
     )
 
 
+def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class left, the one with the smallest id.
+
+    Rows equal in id and text are one document, whatever their other
+    columns hold.  All columns stay.
+    """
+    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
+    kept = classes.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_md5").alias("kept_text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.select(F.col(id_col).cast("long").alias("own_id"), text_digest(text_col).alias("own_text"), row)
+    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_text") == F.col("kept_text"))
+    return named.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_text"]).select("row.*")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: five-word shingles, similarity 0.8 or more."""
     return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
