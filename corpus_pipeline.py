@@ -30,12 +30,9 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class, the one with the smallest id.
 
-    Rows that repeat an id are one document; rows without an id stay.
+    Different texts under one id are different documents.
     """
-    classes = near_duplicates.near_duplicate_classes(docs)
-    firsts = classes.filter("kept").select("doc_id").distinct()
-    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.join(firsts, "doc_id", "left_semi").union(docs.filter("doc_id IS NULL"))
+    return near_duplicates.one_of_each_class(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
