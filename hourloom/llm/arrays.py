@@ -13,27 +13,41 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def sums_before(numbers: Column, width: int = 64) -> Column:
-    """For each element, the sum of all elements before it.
+def chunked(items: Column, width: int = 64) -> Column:
+    """The array cut into arrays of ``width`` elements; an empty one gives one empty part."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / width).cast("int")
+    return bound(items, lambda all_: F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(all_, k * width + 1, width)))
 
-    Totals of ``width`` elements at a time keep this far from quadratic.
+
+def _before_each(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each element, all elements before it merged, from 0.
+
+    Merging chunk by chunk keeps this far from quadratic.
     """
 
-    def total(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0).cast("long"), lambda done, x: done + x)
+    def merged(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("long"), merge)
 
     def of_chunk(chunk: Column, before: Column) -> Column:
-        return bound(before, lambda start: F.transform(chunk, lambda _, i: start + total(F.slice(chunk, 1, i))))
+        return bound(before, lambda start: F.transform(chunk, lambda _, i: merge(start, merged(F.slice(chunk, 1, i)))))
 
     def of_chunks(chunks: Column) -> Column:
-        totals = F.transform(chunks, total)
         return bound(
-            totals, lambda done: F.flatten(F.transform(chunks, lambda chunk, k: of_chunk(chunk, total(F.slice(done, 1, k)))))
+            F.transform(chunks, merged),
+            lambda done: F.flatten(F.transform(chunks, lambda chunk, k: of_chunk(chunk, merged(F.slice(done, 1, k))))),
         )
 
-    last = F.floor((F.greatest(F.size(numbers), F.lit(1)) - 1) / width).cast("int")
-    chunks = bound(numbers, lambda all_: F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(all_, k * width + 1, width)))
-    return bound(chunks, of_chunks)
+    return bound(chunked(numbers), of_chunks)
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each element, the sum of all elements before it."""
+    return _before_each(numbers, lambda done, x: done + x)
+
+
+def most_before(numbers: Column) -> Column:
+    """For each element, the greatest of 0 and all elements before it."""
+    return _before_each(numbers, lambda done, x: F.greatest(done, x))
 
 
 def pieces(text: Column, pattern: str) -> Column:
@@ -55,3 +69,28 @@ def placed_matches(text: Column, pattern: str) -> Column:
         return F.filter(F.zip_with(parts, sums_before(lengths), span), lambda s: s["match"].isNotNull())
 
     return bound(pieces(text, pattern), placed)
+
+
+def replace_spans(text: Column, spans: Column, by: str) -> Column:
+    """``text`` with ``by`` in place of its ``spans``, which have ``start`` and ``end`` and come by start.
+
+    Overlapping spans are replaced as one.  The text is first cut at every
+    few spans, so that no span is looked up from the text's beginning.
+    """
+
+    def cut(start: Column | int, end: Column, whole: Column) -> Column:
+        return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def replaced(part: Column) -> Column:
+        first = part[0]["after"]
+        stretch = cut(first, F.element_at(part, -1)["start"], text)
+        return bound(
+            stretch,
+            lambda own: F.array_join(F.transform(part, lambda s: F.concat(cut(s["after"] - first, s["start"] - first, own), F.lit(by))), ""),
+        )
+
+    ends = F.transform(spans, lambda s: s["end"].cast("long"))
+    gaps = F.zip_with(spans, most_before(ends), lambda s, after: F.struct(after.alias("after"), s["start"].cast("long").alias("start")))
+    apart = F.filter(gaps, lambda s: s["start"] >= s["after"])
+    rest = cut(F.array_max(ends), F.length(text).cast("long"), text)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(chunked(apart), replaced), ""), rest)).otherwise(text)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.llm.arrays import placed_matches
+from hourloom.llm.arrays import placed_matches, replace_spans
 from hourloom.plans.workspace import stored
 
 #: Each kind, in the order that breaks ties: its pattern, the group that holds the value and the value's least length.
@@ -91,17 +91,7 @@ def find_secrets(
 def redact_secrets(docs: DataFrame, text_col: str = "text", **options: str | int) -> DataFrame:
     """``docs`` with every secret replaced by a placeholder; overlapping ones by a single one."""
     hits, clean = find_secrets(docs, text_col, **options)
-    text = F.col(f"row.`{text_col}`")
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, secret: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (secret["start"] - state["at"]).cast("int"))
-        apart = secret["start"] >= state["at"]
-        out = F.when(apart, F.concat(state["out"], gap, F.lit(PLACEHOLDER))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], secret["end"]).alias("at"), out.alias("out"))
-
-    rest = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    redacted = F.when(F.size("secrets") > 0, rest).otherwise(text)
+    redacted = replace_spans(F.col(f"row.`{text_col}`"), F.col("secrets"), PLACEHOLDER)
     columns = [redacted.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return hits.select(*columns).union(clean)
 
