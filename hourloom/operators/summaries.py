@@ -7,10 +7,11 @@ split, hours by type, pivot) groups the assignments by just its own keys.  The
 industry lookup is applied after aggregation by multiplying each batch's sums
 by its task-entry count.
 
-Merged-report side: assignments are aggregated by the twelve row keys
-(which include the span), joined to the batch labels, and only then split
-over months, so the shuffle moves unexpanded rows and nothing is
-aggregated after the split.
+Merged-report side: assignments are dealt out by batch and worker, aggregated
+by the twelve row keys (which include the span), joined in place to the labels
+and log totals of their batch and worker, and only then split over months.  So
+one shuffle moves the wide rows, unexpanded, and nothing is aggregated after
+the split.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.text import key_text
 from hourloom.operators.cleaning import (
+    conform_columns,
     is_remote,
     resource_type_merged,
     typed_assignments,
@@ -47,6 +50,8 @@ MERGED_ROW_KEYS = [
     START, END, "project_batch", "worker_id", "full_name", "client_source", "tool_type",
     "project", "resource_type", "resource_allocation", "dl", "pdl",
 ]
+#: Every assignment belongs to one batch and worker.
+PAIR = ["project_batch", "worker_id"]
 MERGED_KEYS = [
     "report_month", "start_date", "completion_date", "project_batch", "worker_id",
     "full_name", "client_source", "industry_type", "tool_type", "project",
@@ -216,21 +221,34 @@ def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimensio
     )
 
 
-def merged_groups(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Valid assignments aggregated by the twelve row keys, with industry labels.
+def _pair_details(project_rows: DataFrame, dimension: DataFrame, worker_log_totals: DataFrame | None) -> DataFrame:
+    """Industry labels and, if given, log totals of every batch and worker on the sheet."""
+    pairs = project_rows.select(*[key_text(c).alias(c) for c in PAIR]).distinct()
+    details = pairs.join(batch_labels(dimension).select("project_batch", "labels"), "project_batch", "left")
+    return details.join(worker_log_totals, PAIR, "left") if worker_log_totals else details
+
+
+def merged_groups(project_rows: DataFrame, dimension: DataFrame, worker_log_totals: DataFrame | None = None) -> DataFrame:
+    """Valid assignments aggregated by the twelve row keys, with industry labels and any log totals.
 
     One row per row-key tuple and label; ``_k`` is the label's entry count.
     Sums are exact decimals, not yet multiplied by ``_k`` or prorated.
+
+    The assignments are dealt out by batch and worker once.  The aggregation
+    and the join both keep to that, so the wide rows cross one shuffle; only
+    the batch and worker texts go through those that find labels and totals.
     """
+    project_rows = conform_columns(project_rows, PAIR, F.lit(""))
     df = typed_assignments(project_rows).filter(is_valid_span())
     df = df.withColumn("resource_type", resource_type_merged("resource_type"))
-    grouped = df.groupBy(*MERGED_ROW_KEYS).agg(
-        *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],
+    measures = [f"_{m}" for m in MEASURE_COLUMNS]
+    dealt = df.select(*MERGED_ROW_KEYS, *measures, "_merged_ratio").repartition(*PAIR)
+    grouped = dealt.groupBy(*MERGED_ROW_KEYS).agg(
+        *[F.sum(m).alias(m) for m in measures],
         F.sum("_merged_ratio").alias("_ratio"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    labels = batch_labels(dimension).select("project_batch", "labels")
-    return explode_labels(grouped.join(labels, "project_batch", "left"))
+    return explode_labels(grouped.join(_pair_details(project_rows, dimension, worker_log_totals), PAIR, "left"))
 
 
 def split_merged_groups(groups: DataFrame, prorate_all: bool = False, extra: list[str] | None = None) -> DataFrame:
@@ -271,6 +289,5 @@ def merged_report(project_rows: DataFrame, worker_log_totals: DataFrame, dimensi
     """
     from hourloom.schemas import ACTIVITY_HOUR_COLUMNS
 
-    groups = merged_groups(project_rows, dimension)
-    joined = groups.join(worker_log_totals, ["project_batch", "worker_id"], "left")
-    return split_merged_groups(joined, extra=ACTIVITY_HOUR_COLUMNS + ["total_logged_hours"])
+    groups = merged_groups(project_rows, dimension, worker_log_totals)
+    return split_merged_groups(groups, extra=ACTIVITY_HOUR_COLUMNS + ["total_logged_hours"])
