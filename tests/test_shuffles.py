@@ -29,3 +29,7 @@ def moves(spark, capsys):
 
 def test_merged_report_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.merged_report(spark, small_dir), "full_name") == 1
+
+
+def test_monthly_summary_moves_assignments_once(spark, small_dir, moves):
+    assert moves(reports.monthly_summary(spark, small_dir), "full_name") == 1
