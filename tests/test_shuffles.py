@@ -33,3 +33,7 @@ def test_merged_report_moves_assignments_once(spark, small_dir, moves):
 
 def test_monthly_summary_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.monthly_summary(spark, small_dir), "full_name") == 1
+
+
+def test_prorated_summary_moves_assignments_once(spark, small_dir, moves):
+    assert moves(reports.monthly_summary_prorated(spark, small_dir), "full_name") == 1
