@@ -1,11 +1,10 @@
 """Aggregates behind the two reports.
 
-Project-report side: the report stores one pre-aggregation of the typed
-assignments, by the eight sheet keys plus work type and the remote flag, and
-derives all its parts from it.  Each part on its own (summary, remote/in-house
-split, hours by type, pivot) groups the assignments by just its own keys.  The
-industry lookup is applied after aggregation by multiplying each batch's sums
-by its task-entry count.
+Project-report side: each part (summary, remote/in-house split, hours by type,
+pivot) groups the assignments by just its own keys.  The summary's rows are
+dealt out once, by batch and a part of its rows, and meet the small per-batch
+parts there.  The industry lookup is applied after aggregation by multiplying
+each batch's sums by its task-entry count.
 
 Merged-report side: assignments are dealt out by batch and worker, aggregated
 by the twelve row keys (which include the span), joined in place to the labels
@@ -16,8 +15,6 @@ the split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +28,6 @@ from hourloom.operators.cleaning import (
 )
 from hourloom.operators.lookup import batch_labels, explode_labels
 from hourloom.operators.spans import END, START, explode_months, is_valid_span, prorate
-from hourloom.plans.workspace import stored
 from hourloom.schemas import MEASURE_COLUMNS
 
 # Sheet keys of the project report, except the looked-up industry.
@@ -39,6 +35,8 @@ PROJECT_SHEET_KEYS = [
     "project_batch", "month", "client_source", "start_date", "completion_date",
     "tool_type", "project", "dl",
 ]
+#: A batch's rows are spread over so many parts, as one batch can hold a tenth of the sheet.
+BATCH_PARTS = 8
 PROJECT_KEYS = [
     "project_batch", "month", "client_source", "start_date", "completion_date",
     "tool_type", "industry_type", "project", "dl",
@@ -71,24 +69,30 @@ def _categorised(project_rows: DataFrame) -> DataFrame:
     )
 
 
-def project_facts(project_rows: DataFrame, keys: Sequence[str] = (*PROJECT_SHEET_KEYS, "_wtype", "_remote")) -> DataFrame:
-    """Assignments aggregated by ``keys``, by default those of all parts of the project report.
+def project_facts(project_rows: DataFrame) -> DataFrame:
+    """Assignments aggregated by the eight sheet keys, dealt out by batch and ``_part``.
 
     Exact decimal sums of the measures and of the project-mode accuracy,
     plus the row count.
     """
-    return _categorised(project_rows).groupBy(*keys).agg(
-        *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],
-        F.sum("_project_ratio").alias("_ratio"),
-        F.count(F.lit(1)).alias("_rows"),
+    measures = [f"_{m}" for m in MEASURE_COLUMNS]
+    part = F.pmod(F.xxhash64(*PROJECT_SHEET_KEYS), F.lit(BATCH_PARTS)).alias("_part")
+    rows = typed_assignments(project_rows).select(*PROJECT_SHEET_KEYS, part, *measures, "_project_ratio")
+    return rows.repartition("project_batch", "_part").groupBy("_part", *PROJECT_SHEET_KEYS).agg(
+        *[F.sum(m).alias(m) for m in measures], F.sum("_project_ratio").alias("_ratio"), F.count(F.lit(1)).alias("_rows")
     )
 
 
+def _with_batch(facts: DataFrame, batches: DataFrame) -> DataFrame:
+    """``project_facts`` with the columns of their batch, which is copied to each part so that the facts stay in place."""
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BATCH_PARTS - 1).cast("long"))).alias("_part")
+    return facts.join(batches.select("*", parts), ["project_batch", "_part"], "left").drop("_part")
+
+
 def project_summary(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Hours, mean project-mode accuracy and row count by the nine project-report keys."""
-    by_keys = project_facts(project_rows, PROJECT_SHEET_KEYS)
     labels = batch_labels(dimension).select("project_batch", "labels")
-    joined = explode_labels(by_keys.join(labels, "project_batch", "left"))
+    joined = explode_labels(_with_batch(project_facts(project_rows), labels))
     k = F.col("_k")
     return joined.select(
         *PROJECT_KEYS,
@@ -135,23 +139,21 @@ def hours_by_type(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def observed_types(facts: DataFrame) -> Column:
+def observed_types(rows: DataFrame) -> Column:
     """Sorted array of every upper-cased work type seen, as a scalar column.
 
     Its size is the number of distinct work types, not the number of rows.
     """
-    return facts.select(F.array_sort(F.collect_set("_wtype"))).scalar()
+    return rows.select(F.array_sort(F.collect_set("_wtype"))).scalar()
 
 
-def _batch_level(facts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per batch: remote/in-house hours, a full work-type map, labels and K.
+def _batch_level(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per batch: remote/in-house hours, hours of each of ``observed_types`` in their order, labels and K.
 
-    ``facts`` are the stored facts or the assignments themselves.  Two
-    aggregations replace the separate group-bys, pivot and outer join of a
-    naive plan.
+    Two aggregations replace the separate group-bys, pivot and outer join of
+    a naive plan.
     """
-    types = observed_types(facts)
-    per_type = facts.groupBy("project_batch", "_wtype").agg(
+    per_type = rows.groupBy("project_batch", "_wtype").agg(
         F.sum("_final_hours").alias("_h"),
         F.sum(F.when(F.col("_remote"), F.col("_final_hours")).otherwise(0)).alias("_r"),
     )
@@ -160,48 +162,38 @@ def _batch_level(facts: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum("_r").alias("_remote_h"),
         (F.sum("_h") - F.sum("_r")).alias("_inhouse_h"),
     )
-    joined = per_batch.join(labels, "project_batch", "left").withColumn("_all_types", types)
-    types = F.col("_all_types")
+    joined = per_batch.join(labels, "project_batch", "left").withColumn("_all_types", observed_types(rows))
     k = F.coalesce(F.col("entries"), F.lit(1))
-    type_hours = F.map_from_arrays(
-        types,
-        F.transform(
-            types,
-            lambda t: _times_k(F.coalesce(F.try_element_at(F.col("_types"), t), F.lit(0)), k),
-        ),
-    )
+    hours = F.transform("_all_types", lambda t: _times_k(F.coalesce(F.try_element_at(F.col("_types"), t), F.lit(0)), k))
     return joined.select(
         "project_batch",
         "labels",
         _times_k(F.col("_remote_h"), k).alias("remote_hours"),
         _times_k(F.col("_inhouse_h"), k).alias("inhouse_hours"),
-        type_hours.alias("type_hours"),
+        hours.alias("_type_hours"),
     )
 
 
+def _type_hours(rows: DataFrame) -> Column:
+    return F.map_from_arrays(observed_types(rows), F.col("_type_hours")).alias("type_hours")
+
+
 def type_pivot(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per batch, final hours for every work type observed anywhere (0 if none)."""
-    level = _batch_level(_categorised(project_rows), batch_labels(dimension))
-    return level.select("project_batch", "type_hours")
+    rows = _categorised(project_rows)
+    return _batch_level(rows, batch_labels(dimension)).select("project_batch", _type_hours(rows))
 
 
 def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """The per-batch project report.
 
-    ``project_rows`` are read once: the facts are stored and all parts of the
-    report derive from them.  ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
+    ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
     batch-level columns (and the batch's industry labels) to the summary
     rows, then the labels are expanded.
     """
-    facts = stored(project_facts(project_rows), "project_report")
-    labels = batch_labels(dimension)
-    by_keys = facts.groupBy(*PROJECT_SHEET_KEYS).agg(
-        *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURE_COLUMNS],
-        F.sum("_ratio").alias("_ratio"),
-        F.sum("_rows").alias("_rows"),
-    )
-    batch = _batch_level(facts, labels).join(time_log_totals, "project_batch", "left")
-    joined = explode_labels(by_keys.join(batch, "project_batch", "left"))
+    rows = _categorised(project_rows)
+    batch = _batch_level(rows, batch_labels(dimension)).join(time_log_totals, "project_batch", "left")
+    joined = explode_labels(_with_batch(project_facts(project_rows), batch))
     k = F.col("_k")
     zero = F.lit(0.0)
     return joined.select(
@@ -217,7 +209,7 @@ def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimensio
         F.coalesce(F.col("logged_hours"), zero).alias("logged_hours"),
         F.coalesce(F.col("other_hours"), zero).alias("other_hours"),
         F.coalesce(F.col("core_hours"), zero).alias("core_hours"),
-        "type_hours",
+        _type_hours(rows),
     )
 
 

@@ -37,3 +37,7 @@ def test_monthly_summary_moves_assignments_once(spark, small_dir, moves):
 
 def test_prorated_summary_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.monthly_summary_prorated(spark, small_dir), "full_name") == 1
+
+
+def test_project_report_moves_assignments_once(spark, small_dir, moves):
+    assert moves(reports.project_report(spark, small_dir), "client_source") == 1
