@@ -41,3 +41,7 @@ def test_prorated_summary_moves_assignments_once(spark, small_dir, moves):
 
 def test_project_report_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.project_report(spark, small_dir), "client_source") == 1
+
+
+def test_project_summary_moves_assignments_once(spark, small_dir, moves):
+    assert moves(reports.project_summary(spark, small_dir), "client_source") == 1
