@@ -45,3 +45,7 @@ def test_project_report_moves_assignments_once(spark, small_dir, moves):
 
 def test_project_summary_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.project_summary(spark, small_dir), "client_source") == 1
+
+
+def test_distinct_task_summary_moves_assignments_once(spark, small_dir, moves):
+    assert moves(reports.project_summary_distinct_tasks(spark, small_dir), "client_source") == 1
