@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hourloom.plans import reports
+from hourloom.plans import audit, reports
 
 
 @pytest.fixture
@@ -49,3 +49,9 @@ def test_project_summary_moves_assignments_once(spark, small_dir, moves):
 
 def test_distinct_task_summary_moves_assignments_once(spark, small_dir, moves):
     assert moves(reports.project_summary_distinct_tasks(spark, small_dir), "client_source") == 1
+
+
+def test_report_changes_pair_rows_in_place(spark, small_dir, moves):
+    report = reports.merged_report(spark, small_dir)
+    changes = audit.merged_report_changes(report.filter("final_hours > 1"), report)
+    assert moves(changes, "full_name") == 2
