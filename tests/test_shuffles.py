@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hourloom.plans import audit, reports
+from hourloom.plans import attribution, audit, reports
 
 
 @pytest.fixture
@@ -55,3 +55,7 @@ def test_report_changes_pair_rows_in_place(spark, small_dir, moves):
     report = reports.merged_report(spark, small_dir)
     changes = audit.merged_report_changes(report.filter("final_hours > 1"), report)
     assert moves(changes, "full_name") == 2
+
+
+def test_candidates_are_not_moved_with_their_responses(spark, small_dir, moves):
+    assert moves(attribution.unmatched_log_attribution(spark, small_dir), "response_id", "candidate_batch") == 0
