@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hourloom.plans import attribution, audit, reports
+from hourloom.plans import attribution, audit, quality, reports
 
 
 @pytest.fixture
@@ -59,3 +59,7 @@ def test_report_changes_pair_rows_in_place(spark, small_dir, moves):
 
 def test_candidates_are_not_moved_with_their_responses(spark, small_dir, moves):
     assert moves(attribution.unmatched_log_attribution(spark, small_dir), "response_id", "candidate_batch") == 0
+
+
+def test_only_likely_duplicates_are_moved_whole(spark, small_dir, moves):
+    assert moves(quality.duplicate_assignment_rows(spark, small_dir), "remarks") == 1
