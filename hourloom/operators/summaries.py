@@ -28,6 +28,7 @@ from hourloom.operators.cleaning import (
 )
 from hourloom.operators.lookup import batch_labels, explode_labels
 from hourloom.operators.spans import END, START, explode_months, is_valid_span, prorate
+from hourloom.plans.workspace import stored
 from hourloom.schemas import MEASURE_COLUMNS
 
 # Sheet keys of the project report, except the looked-up industry.
@@ -69,15 +70,15 @@ def _categorised(project_rows: DataFrame) -> DataFrame:
     )
 
 
-def project_facts(project_rows: DataFrame) -> DataFrame:
-    """Assignments aggregated by the eight sheet keys, dealt out by batch and ``_part``.
+def project_facts(typed: DataFrame) -> DataFrame:
+    """Typed assignments aggregated by the eight sheet keys, dealt out by batch and ``_part``.
 
     Exact decimal sums of the measures and of the project-mode accuracy,
     plus the row count.
     """
     measures = [f"_{m}" for m in MEASURE_COLUMNS]
     part = F.pmod(F.xxhash64(*PROJECT_SHEET_KEYS), F.lit(BATCH_PARTS)).alias("_part")
-    rows = typed_assignments(project_rows).select(*PROJECT_SHEET_KEYS, part, *measures, "_project_ratio")
+    rows = typed.select(*PROJECT_SHEET_KEYS, part, *measures, "_project_ratio")
     return rows.repartition("project_batch", "_part").groupBy("_part", *PROJECT_SHEET_KEYS).agg(
         *[F.sum(m).alias(m) for m in measures], F.sum("_project_ratio").alias("_ratio"), F.count(F.lit(1)).alias("_rows")
     )
@@ -92,7 +93,7 @@ def _with_batch(facts: DataFrame, batches: DataFrame) -> DataFrame:
 def project_summary(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Hours, mean project-mode accuracy and row count by the nine project-report keys."""
     labels = batch_labels(dimension).select("project_batch", "labels")
-    joined = explode_labels(_with_batch(project_facts(project_rows), labels))
+    joined = explode_labels(_with_batch(project_facts(typed_assignments(project_rows)), labels))
     k = F.col("_k")
     return joined.select(
         *PROJECT_KEYS,
@@ -187,13 +188,15 @@ def type_pivot(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
 def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """The per-batch project report.
 
-    ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
+    ``project_rows`` are read once: their typed cells are stored and all parts
+    of the report derive from them.  ``time_log_totals`` is ``log_by_batch`` output.  One join attaches all
     batch-level columns (and the batch's industry labels) to the summary
     rows, then the labels are expanded.
     """
-    rows = _categorised(project_rows)
+    cells = [*PROJECT_SHEET_KEYS, *[f"_{m}" for m in MEASURE_COLUMNS], "_project_ratio", "_wtype", "_remote"]
+    rows = stored(_categorised(project_rows).select(*cells), "project_report")
     batch = _batch_level(rows, batch_labels(dimension)).join(time_log_totals, "project_batch", "left")
-    joined = explode_labels(_with_batch(project_facts(project_rows), batch))
+    joined = explode_labels(_with_batch(project_facts(rows), batch))
     k = F.col("_k")
     zero = F.lit(0.0)
     return joined.select(
