@@ -7,6 +7,8 @@ import re
 import pytest
 
 from hourloom.plans import attribution, audit, quality, reports
+from hourloom.plans.coverage import key_repairs
+from hourloom.sources.tables import Tables
 
 
 @pytest.fixture
@@ -63,3 +65,9 @@ def test_candidates_are_not_moved_with_their_responses(spark, small_dir, moves):
 
 def test_only_likely_duplicates_are_moved_whole(spark, small_dir, moves):
     assert moves(quality.duplicate_assignment_rows(spark, small_dir), "remarks") == 1
+
+
+def test_typing_errors_are_not_searched_pair_by_pair(spark, small_dir, moves):
+    t = Tables(spark, small_dir)
+    typos = attribution.key_typos(key_repairs(t.time_log, t.project_rows), t.project_rows)
+    assert moves(typos, "sheet_batch", "sheet_worker", "_near") == 0
