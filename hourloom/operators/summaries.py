@@ -36,8 +36,8 @@ PROJECT_SHEET_KEYS = [
     "project_batch", "month", "client_source", "start_date", "completion_date",
     "tool_type", "project", "dl",
 ]
-#: A batch's rows are spread over so many parts, as one batch can hold a tenth of the sheet.
-BATCH_PARTS = 8
+#: A batch's rows are spread over parts of about so many, as one batch can hold a tenth of the sheet.
+PART_ROWS = 100_000
 PROJECT_KEYS = [
     "project_batch", "month", "client_source", "start_date", "completion_date",
     "tool_type", "industry_type", "project", "dl",
@@ -70,6 +70,18 @@ def _categorised(project_rows: DataFrame) -> DataFrame:
     )
 
 
+def _batch_parts(rows: DataFrame) -> Column:
+    """Number of parts that the rows of ``project_batch`` are spread over.
+
+    Only batches of more than ``PART_ROWS`` rows are listed, so the list is
+    far shorter than the sheet.
+    """
+    parts = F.ceil(F.col("_n") / PART_ROWS)
+    large = rows.groupBy("project_batch").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > PART_ROWS)
+    listed = large.select(F.map_from_entries(F.array_sort(F.collect_list(F.struct("project_batch", parts))))).scalar()
+    return F.coalesce(F.try_element_at(listed, F.col("project_batch")), F.lit(1).cast("long"))
+
+
 def project_facts(typed: DataFrame) -> DataFrame:
     """Typed assignments aggregated by the eight sheet keys, dealt out by batch and ``_part``.
 
@@ -77,23 +89,23 @@ def project_facts(typed: DataFrame) -> DataFrame:
     plus the row count.
     """
     measures = [f"_{m}" for m in MEASURE_COLUMNS]
-    part = F.pmod(F.xxhash64(*PROJECT_SHEET_KEYS), F.lit(BATCH_PARTS)).alias("_part")
+    part = F.pmod(F.xxhash64(*PROJECT_SHEET_KEYS), _batch_parts(typed)).alias("_part")
     rows = typed.select(*PROJECT_SHEET_KEYS, part, *measures, "_project_ratio")
     return rows.repartition("project_batch", "_part").groupBy("_part", *PROJECT_SHEET_KEYS).agg(
         *[F.sum(m).alias(m) for m in measures], F.sum("_project_ratio").alias("_ratio"), F.count(F.lit(1)).alias("_rows")
     )
 
 
-def _with_batch(facts: DataFrame, batches: DataFrame) -> DataFrame:
+def _with_batch(typed: DataFrame, batches: DataFrame) -> DataFrame:
     """``project_facts`` with the columns of their batch, which is copied to each part so that the facts stay in place."""
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BATCH_PARTS - 1).cast("long"))).alias("_part")
-    return facts.join(batches.select("*", parts), ["project_batch", "_part"], "left").drop("_part")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), _batch_parts(typed) - 1)).alias("_part")
+    return project_facts(typed).join(batches.select("*", parts), ["project_batch", "_part"], "left").drop("_part")
 
 
 def project_summary(project_rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Hours, mean project-mode accuracy and row count by the nine project-report keys."""
     labels = batch_labels(dimension).select("project_batch", "labels")
-    joined = explode_labels(_with_batch(project_facts(typed_assignments(project_rows)), labels))
+    joined = explode_labels(_with_batch(typed_assignments(project_rows), labels))
     k = F.col("_k")
     return joined.select(
         *PROJECT_KEYS,
@@ -196,7 +208,7 @@ def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimensio
     cells = [*PROJECT_SHEET_KEYS, *[f"_{m}" for m in MEASURE_COLUMNS], "_project_ratio", "_wtype", "_remote"]
     rows = stored(_categorised(project_rows).select(*cells), "project_report")
     batch = _batch_level(rows, batch_labels(dimension)).join(time_log_totals, "project_batch", "left")
-    joined = explode_labels(_with_batch(project_facts(rows), batch))
+    joined = explode_labels(_with_batch(rows, batch))
     k = F.col("_k")
     zero = F.lit(0.0)
     return joined.select(

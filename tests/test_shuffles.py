@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from hourloom.operators import summaries
+from hourloom.operators.cleaning import typed_assignments
 from hourloom.plans import attribution, audit, quality, reports
 from hourloom.plans.coverage import key_repairs
+from hourloom.schemas import PROJECT_ROWS_SCHEMA
 from hourloom.sources.tables import Tables
 
 
@@ -71,3 +74,16 @@ def test_typing_errors_are_not_searched_pair_by_pair(spark, small_dir, moves):
     t = Tables(spark, small_dir)
     typos = attribution.key_typos(key_repairs(t.time_log, t.project_rows), t.project_rows)
     assert moves(typos, "sheet_batch", "sheet_worker", "_near") == 0
+
+
+def test_parts_of_a_batch_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "PART_ROWS", 100)
+    rows = [{"project_batch": "large", "month": str(i)} for i in range(3000)] + [{"project_batch": "small", "month": str(i)} for i in range(50)]
+    texts = [tuple(row.get(c, "") for c in PROJECT_ROWS_SCHEMA.fieldNames()) for row in rows]
+    typed = typed_assignments(spark.createDataFrame(texts, PROJECT_ROWS_SCHEMA))
+    parts = {(r.project_batch, r._part): r["count"] for r in summaries.project_facts(typed).groupBy("project_batch", "_part").count().collect()}
+    assert parts.pop(("small", 0)) == 50
+    assert len(parts) == 30 and max(parts.values()) < 200
+    dimension = spark.createDataFrame([("large", "Retail"), ("small", "Maps")], "project_batch string, industry_type string")
+    report = summaries.project_summary(spark.createDataFrame(texts, PROJECT_ROWS_SCHEMA), dimension)
+    assert {(r.industry_type, r["count"]) for r in report.groupBy("industry_type").count().collect()} == {("Retail", 3000), ("Maps", 50)}
