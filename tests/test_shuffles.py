@@ -87,3 +87,10 @@ def test_parts_of_a_batch_grow_in_number_not_in_size(spark, monkeypatch):
     dimension = spark.createDataFrame([("large", "Retail"), ("small", "Maps")], "project_batch string, industry_type string")
     report = summaries.project_summary(spark.createDataFrame(texts, PROJECT_ROWS_SCHEMA), dimension)
     assert {(r.industry_type, r["count"]) for r in report.groupBy("industry_type").count().collect()} == {("Retail", 3000), ("Maps", 50)}
+
+
+def test_distinct_task_summary_is_the_same_in_many_parts(spark, small_dir, monkeypatch):
+    whole = reports.project_summary_distinct_tasks(spark, small_dir)
+    before = sorted(map(tuple, whole.collect()))
+    monkeypatch.setattr(summaries, "PART_ROWS", 20)
+    assert sorted(map(tuple, reports.project_summary_distinct_tasks(spark, small_dir).collect())) == before
