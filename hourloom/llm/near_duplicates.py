@@ -13,6 +13,10 @@ by block, so similarities and link counts are exact.
 
 Equal texts are one text throughout: they share a class, and their copies
 only count.  No step emits the pairs of a group.
+
+Texts and full shingle sets are wide, and most of them are in no group.
+They are picked where they lie, by a bit for each row, so that only the
+sets of groups move between tasks.
 """
 
 from __future__ import annotations
@@ -27,13 +31,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.llm.batches import by_text_size
 from hourloom.llm.blocks import linked_roots
 from hourloom.operators.graph import connected_components
 from hourloom.plans.workspace import stored
 
 COORDINATES = 64
 #: Longer words, as in text without spaces, are not kept.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 64
+CACHED_WORDS, CACHED_LENGTH = 100_000, 64
+#: Bytes of text that a task sketches at a time.
+SKETCHED_BYTES = 4_000_000
 NOT_WORD = re.compile(r"[\W_]+")
 #: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han): each is a word.
 UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])")
@@ -94,14 +101,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches, 3, SKETCHED_BYTES):
         signatures, sets = [], []
-        for text in batch.column(2):
+        for text in batch.column(3):
             shingles = shingle_set(text.as_py() or "")
             sets.append(shingles.tobytes())
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-        columns = [batch.column(0), batch.column(1), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_md5", "signature", "shingles"])
+        columns = [*batch.columns[:3], pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_id", "text_md5", "signature", "shingles"])
+    _words.clear()
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -326,6 +334,18 @@ def pairs_of_blocks(members: DataFrame, threshold: float, block: int) -> DataFra
     )
 
 
+def marked_rows(rows: DataFrame, marked: DataFrame, id_col: str) -> DataFrame:
+    """The ``rows`` whose id is in ``marked``, without moving them between tasks.
+
+    Ids come from ``monotonically_increasing_id``.  The marked ones are sent
+    to all tasks as bits, 64 neighbouring ids to a word: about two bits a row.
+    """
+    word, place = F.shiftright(id_col, 6), F.pmod(id_col, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), word == F.col("_word")).filter(F.getbit("_bits", place) == 1).select(*rows.columns)
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text", block: int = 512
 ) -> DataFrame:
@@ -339,9 +359,15 @@ def near_duplicate_classes(
     are told apart by themselves and texts by ``text_md5``.  Rows without an
     id link like others; a class without any id has a null ``class_id``.
     """
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(text_col).alias("text_md5"), F.col(text_col).alias("text"))
-    sketches = named.mapInArrow(_sketch, "doc_id long, text_md5 string, signature binary, shingles binary")
-    sketches = stored(sketches.withColumn("row_id", F.monotonically_increasing_id()), "near_duplicates")
+    named = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row_id"), F.col(text_col).alias("text"))
+    return _classes_of_rows(named, threshold, block).drop("row_id")
+
+
+def _classes_of_rows(docs: DataFrame, threshold: float = 0.8, block: int = 512) -> DataFrame:
+    """``near_duplicate_classes`` of ``doc_id``, ``row_id`` and ``text``, with the ``row_id``."""
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "row_id", text_digest("text").alias("text_md5"), "text")
+    sketches = named.mapInArrow(_sketch, "doc_id long, row_id long, text_md5 string, signature binary, shingles binary")
+    sketches = stored(sketches, "near_duplicates")
     # The row that stands for a text or a class: smallest id first, rows without one last.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "signature"))
     texts = stored(
@@ -352,6 +378,7 @@ def near_duplicate_classes(
     )
     groups = stored(connected_components(candidate_links(texts, threshold), "a", "b"), "near_duplicates")
     sets = sketches.select(F.col("row_id").alias("text_id"), "shingles", (F.length("shingles") / 4).alias("size"))
+    sets = marked_rows(sets, groups.select(F.col("node").alias("text_id")), "text_id")
     grouped = groups.withColumnRenamed("node", "text_id").join(texts.select("text_id", "copies"), "text_id")
     sized = stored(grouped.join(sets.select("text_id", "size"), "text_id"), "near_duplicates")
     members = pairs_of_blocks(sized, threshold, block)
@@ -379,6 +406,7 @@ def near_duplicate_classes(
     )
     return sketches.select("doc_id", "row_id", "text_md5").join(result, "text_md5").select(
         "doc_id",
+        "row_id",
         F.col("head.doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("texts", F.lit(0)).alias("n_text_links"),
@@ -387,18 +415,19 @@ def near_duplicate_classes(
     )
 
 
-def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
+def one_of_each_class(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, block: int = 512
+) -> DataFrame:
     """``docs`` with one row of each near-duplicate class left, the one with the smallest id.
 
     Rows equal in id and text are one document, whatever their other
     columns hold.  All columns stay.
     """
-    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
-    kept = classes.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_md5").alias("kept_text"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    named = docs.select(F.col(id_col).cast("long").alias("own_id"), text_digest(text_col).alias("own_text"), row)
-    same = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_text") == F.col("kept_text"))
-    return named.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_text"]).select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), row), "near_duplicates")
+    named = rows.select(F.col(f"row.`{id_col}`").alias("doc_id"), "row_id", F.col(f"row.`{text_col}`").alias("text"))
+    kept = _classes_of_rows(named, threshold, block).filter("kept").select("row_id")
+    return marked_rows(rows, kept, "row_id").select("row.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

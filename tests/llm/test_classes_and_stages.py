@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,24 @@ def test_texts_under_one_id_are_told_apart(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == sorted([(5, one), (5, other), (0, sentence(3)), (9, "")])
 
 
+def test_wide_rows_are_picked_where_they_lie(spark, capsys):
+    rows = [(i, sentence(100 + i // 2)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    capsys.readouterr()
+    left = near_duplicates.one_of_each_class(docs)
+    left.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange *\nInput \[\d+\]: \[(.*)\]$", capsys.readouterr().out, re.MULTILINE)
+    assert shuffled and not any(re.search(r"\b(row|text|shingles)#", columns) for columns in shuffled)
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 60, 2))
+
+
+def test_marked_rows_are_exactly_the_marked_ones(spark):
+    rows = spark.range(1000, numPartitions=3).select(F.monotonically_increasing_id().alias("row"), "id")
+    marked = {r.row for r in rows.collect() if r.id % 7 == 0 or 300 < r.id < 420}
+    some = spark.createDataFrame([(i,) for i in [*marked, 63]], "row long")
+    assert {r.row for r in near_duplicates.marked_rows(rows, some, "row").collect()} == marked | {63}
+
+
 def test_blocks_meet_only_where_sizes_can_match(spark):
     sizes = [100] * 90 + [124] * 90 + [400] * 90
     members = spark.createDataFrame(
