@@ -6,15 +6,17 @@ dealt out once, by batch and a part of its rows, and meet the small per-batch
 parts there.  The industry lookup is applied after aggregation by multiplying
 each batch's sums by its task-entry count.
 
-Merged-report side: assignments are dealt out by batch and worker, aggregated
-by the twelve row keys (which include the span), joined in place to the labels
-and log totals of their batch and worker, and only then split over months.  So
-one shuffle moves the wide rows, unexpanded, and nothing is aggregated after
-the split.
+Merged-report side: assignments are dealt out by batch and worker (or, without
+log totals, by batch and a part of its rows), aggregated by the twelve row keys
+(which include the span), joined in place to their labels and log totals, and
+only then split over months.  So one shuffle moves the wide rows, unexpanded,
+and nothing is aggregated after the split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from hourloom.operators.cleaning import (
 from hourloom.operators.lookup import batch_labels, explode_labels
 from hourloom.operators.spans import END, START, explode_months, is_valid_span, prorate
 from hourloom.plans.workspace import stored
-from hourloom.schemas import MEASURE_COLUMNS
+from hourloom.schemas import ACTIVITY_HOUR_COLUMNS, MEASURE_COLUMNS
 
 # Sheet keys of the project report, except the looked-up industry.
 PROJECT_SHEET_KEYS = [
@@ -228,11 +230,18 @@ def project_report(project_rows: DataFrame, time_log_totals: DataFrame, dimensio
     )
 
 
-def _pair_details(project_rows: DataFrame, dimension: DataFrame, worker_log_totals: DataFrame | None) -> DataFrame:
-    """Industry labels and, if given, log totals of every batch and worker on the sheet."""
+def _pair_details(project_rows: DataFrame, dimension: DataFrame, worker_log_totals: DataFrame) -> DataFrame:
+    """Industry labels and log totals of every batch and worker on the sheet."""
     pairs = project_rows.select(*[key_text(c).alias(c) for c in PAIR]).distinct()
     details = pairs.join(batch_labels(dimension).select("project_batch", "labels"), "project_batch", "left")
-    return details.join(worker_log_totals, PAIR, "left") if worker_log_totals else details
+    return details.join(worker_log_totals, PAIR, "left")
+
+
+def _labels_by_part(project_rows: DataFrame, dimension: DataFrame) -> tuple[Column, DataFrame]:
+    """The part of its batch that an assignment goes to, and every batch's industry labels, copied to each of its parts."""
+    parts = _batch_parts(project_rows.select(key_text("project_batch").alias("project_batch")))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part")
+    return F.pmod(F.xxhash64(*MERGED_ROW_KEYS), parts), batch_labels(dimension).select("project_batch", "labels", copies)
 
 
 def merged_groups(project_rows: DataFrame, dimension: DataFrame, worker_log_totals: DataFrame | None = None) -> DataFrame:
@@ -241,21 +250,29 @@ def merged_groups(project_rows: DataFrame, dimension: DataFrame, worker_log_tota
     One row per row-key tuple and label; ``_k`` is the label's entry count.
     Sums are exact decimals, not yet multiplied by ``_k`` or prorated.
 
-    The assignments are dealt out by batch and worker once.  The aggregation
-    and the join both keep to that, so the wide rows cross one shuffle; only
-    the batch and worker texts go through those that find labels and totals.
+    The assignments are dealt out once: by batch and worker if there are log
+    totals, else by batch and a part of its rows.  The aggregation and the
+    join both keep to that, so the wide rows cross one shuffle; only short
+    texts go through those that find labels and totals.
     """
     project_rows = conform_columns(project_rows, PAIR, F.lit(""))
     df = typed_assignments(project_rows).filter(is_valid_span())
     df = df.withColumn("resource_type", resource_type_merged("resource_type"))
+    if worker_log_totals is None:
+        place = ["project_batch", "_part"]
+        part, details = _labels_by_part(project_rows, dimension)
+        df = df.withColumn("_part", part)
+    else:
+        place, details = PAIR, _pair_details(project_rows, dimension, worker_log_totals)
+    keys = [*place, *[c for c in MERGED_ROW_KEYS if c not in place]]
     measures = [f"_{m}" for m in MEASURE_COLUMNS]
-    dealt = df.select(*MERGED_ROW_KEYS, *measures, "_merged_ratio").repartition(*PAIR)
-    grouped = dealt.groupBy(*MERGED_ROW_KEYS).agg(
+    dealt = df.select(*keys, *measures, "_merged_ratio").repartition(*place)
+    grouped = dealt.groupBy(*keys).agg(
         *[F.sum(m).alias(m) for m in measures],
         F.sum("_merged_ratio").alias("_ratio"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return explode_labels(grouped.join(_pair_details(project_rows, dimension, worker_log_totals), PAIR, "left"))
+    return explode_labels(grouped.join(details, place, "left")).drop("_part")
 
 
 def split_merged_groups(groups: DataFrame, prorate_all: bool = False, extra: list[str] | None = None) -> DataFrame:
@@ -287,6 +304,11 @@ def monthly_summary(project_rows: DataFrame, dimension: DataFrame, prorate_all:
     return split_merged_groups(merged_groups(project_rows, dimension), prorate_all)
 
 
+def merged_report_rows(groups: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The merged report's rows, and columns ``extra``: ``merged_groups`` with log totals, split over months in place."""
+    return split_merged_groups(groups, extra=[*ACTIVITY_HOUR_COLUMNS, "total_logged_hours", *extra])
+
+
 def merged_report(project_rows: DataFrame, worker_log_totals: DataFrame, dimension: DataFrame) -> DataFrame:
     """The monthly merged report.
 
@@ -294,7 +316,4 @@ def merged_report(project_rows: DataFrame, worker_log_totals: DataFrame, dimensi
     batch and worker text before the month split, so the join sees one row
     per group rather than one per group and month.
     """
-    from hourloom.schemas import ACTIVITY_HOUR_COLUMNS
-
-    groups = merged_groups(project_rows, dimension, worker_log_totals)
-    return split_merged_groups(groups, extra=ACTIVITY_HOUR_COLUMNS + ["total_logged_hours"])
+    return merged_report_rows(merged_groups(project_rows, dimension, worker_log_totals))

@@ -94,3 +94,15 @@ def test_distinct_task_summary_is_the_same_in_many_parts(spark, small_dir, monke
     before = sorted(map(tuple, whole.collect()))
     monkeypatch.setattr(summaries, "PART_ROWS", 20)
     assert sorted(map(tuple, reports.project_summary_distinct_tasks(spark, small_dir).collect())) == before
+
+
+@pytest.mark.parametrize("summary", [reports.monthly_summary, reports.monthly_summary_prorated])
+def test_monthly_summaries_move_workers_only_with_their_assignments(spark, small_dir, moves, summary):
+    assert moves(summary(spark, small_dir), "worker_id") == 1
+
+
+@pytest.mark.parametrize("summary", [reports.monthly_summary, reports.monthly_summary_prorated])
+def test_monthly_summaries_are_the_same_in_many_parts(spark, small_dir, monkeypatch, summary):
+    before = sorted(map(tuple, summary(spark, small_dir).collect()))
+    monkeypatch.setattr(summaries, "PART_ROWS", 20)
+    assert sorted(map(tuple, summary(spark, small_dir).collect())) == before
