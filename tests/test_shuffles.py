@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from hourloom.operators import summaries
+from hourloom.operators import logs, lookup, summaries
 from hourloom.operators.cleaning import typed_assignments
-from hourloom.plans import attribution, audit, quality, reports
+from hourloom.plans import attribution, audit, outputs, quality, reports
 from hourloom.plans.coverage import key_repairs
 from hourloom.schemas import PROJECT_ROWS_SCHEMA
 from hourloom.sources.tables import Tables
@@ -106,3 +106,10 @@ def test_monthly_summaries_are_the_same_in_many_parts(spark, small_dir, monkeypa
     before = sorted(map(tuple, summary(spark, small_dir).collect()))
     monkeypatch.setattr(summaries, "PART_ROWS", 20)
     assert sorted(map(tuple, summary(spark, small_dir).collect())) == before
+
+
+def test_exported_report_is_sorted_before_its_split_over_months(spark, small_dir, moves):
+    t = Tables(spark, small_dir)
+    groups = summaries.merged_groups(t.project_rows, lookup.industry_dimension(t.tasks, t.field_defs), logs.log_by_worker(t.time_log))
+    sheet = outputs._merged_sheet(groups)
+    assert moves(sheet, "full_name") == 2 and moves(sheet, "report_month") == 0
